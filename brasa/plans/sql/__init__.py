@@ -29,9 +29,21 @@ def base_ctes() -> str:
     return _text("detections_base").replace("{TOKENS}", _tokens())
 
 
+def _expand(text: str) -> str:
+    while "{include:" in text:
+        i = text.index("{include:")
+        j = text.index("}", i)
+        text = text[:i] + _text(text[i + 9:j]).strip() + text[j + 1:]
+    return text.replace("{TOKENS}", _tokens())
+
+
 def statement(name: str) -> str:
-    """The complete statement of query ``name`` with the shared CTEs in front."""
-    body = _text(name).replace("{TOKENS}", _tokens())
+    """The complete statement of query ``name`` with the shared CTEs in front.
+
+    ``{include:NAME}`` inside a file is replaced by the text of ``NAME.sql``;
+    files whose name starts with an underscore are such shared fragments.
+    """
+    body = _expand(_text(name))
     if body.lstrip().upper().startswith("WITH"):
         body = ", " + body.lstrip()[4:]
         return base_ctes() + body
@@ -40,4 +52,5 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "detections_base.sql")
+                  if p.name.endswith(".sql") and p.name != "detections_base.sql"
+                  and not p.name.startswith("_"))

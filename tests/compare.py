@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -23,38 +24,54 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "__int__") and not isinstance(v, (bool, int, dt.date)):
-        try:
-            return round(float(v), digits)
-        except (TypeError, ValueError):
-            return v
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) if not isinstance(x, tuple)
-                 else (False, "t", str(x)) for x in row)
+def _sig(x, digits: int):
+    if isinstance(x, float) and x != 0 and math.isfinite(x):
+        return float(f"{x:.{digits}g}")
+    return x
+
+
+def _key(row, digits: int):
+    return tuple((x is None, type(x).__name__, _sig(x, digits) if x is not None else 0)
+                 if not isinstance(x, tuple) else (False, "t", str(x)) for x in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
 
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-9) -> None:
+    """Same columns and the same multiset of rows; floats equal to a relative ``rel``.
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
-    """Same columns and the same multiset of rows, floats rounded to ``digits``."""
+    Rows are matched after sorting on values rounded to ``digits`` significant
+    places, so tiny differences in floating-point summation order do not
+    reorder them.
+    """
     cols, drows = duck_rows(data_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    srows = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
-    drows = [tuple(_norm(v, digits) for v in r) for r in drows]
+    srows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    drows = [tuple(_norm(v) for v in r) for r in drows]
     assert len(srows) == len(drows), (len(srows), len(drows))
-    srows.sort(key=_key)
-    drows.sort(key=_key)
+    srows.sort(key=lambda r: _key(r, digits))
+    drows.sort(key=lambda r: _key(r, digits))
     for a, b in zip(srows, drows):
-        assert a == b, (a, b)
+        assert _close(a, b, rel), (a, b)
