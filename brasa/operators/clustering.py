@@ -12,6 +12,7 @@ that materialises the pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -160,19 +161,25 @@ def silhouette_by_group(sample: DataFrame, group: str, cluster: str, features: l
 
 
 def fit_kmeans(points: DataFrame, k: int, features: list[str] | None = None, starts: int = 10,
-               seed: int = 42, max_iter: int = 300) -> tuple[KMeansModel, float]:
+               seed: int = 42, max_iter: int = 300, parallel: int = 4) -> tuple[KMeansModel, float]:
     """Best of ``starts`` k-means fits (k-means|| initialisation) by training cost.
 
-    The input is cached by the caller; every start reuses it.  Start ``i``
-    uses seed ``seed + i``.
+    Start ``i`` uses seed ``seed + i``.  The starts are independent, so they
+    are submitted as concurrent Spark jobs (``parallel`` at a time) over the
+    one cached input; the scheduler interleaves their small stages.
     """
     features = features or CLUSTER_FEATURES
-    vec = VectorAssembler(inputCols=features, outputCol="features").transform(points)
-    best, best_cost = None, None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter,
-                       featuresCol="features", predictionCol="cluster").fit(vec)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    return best, float(best_cost)
+    vec = VectorAssembler(inputCols=features, outputCol="features").transform(points) \
+        .select("features").persist()
+    try:
+        def one(i: int) -> tuple[float, int, KMeansModel]:
+            model = KMeans(k=k, seed=seed + i, maxIter=max_iter,
+                           featuresCol="features", predictionCol="cluster").fit(vec)
+            return float(model.summary.trainingCost), i, model
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, starts))) as pool:
+            fits = list(pool.map(one, range(starts)))
+    finally:
+        vec.unpersist()
+    cost, _, best = min(fits, key=lambda t: (t[0], t[1]))
+    return best, cost
