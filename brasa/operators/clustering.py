@@ -21,6 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasa.session import ship_package
+
 CLUSTER_FEATURES = ["latitude", "longitude", "brightness", "frp"]
 # Largest centroid table that is inlined into the plan.
 MAX_CENTROIDS = 10_000
@@ -118,6 +120,7 @@ def silhouette_by_group(sample: DataFrame, group: str, cluster: str, features: l
     scores 0; a group with one cluster gets no score.
     """
     spark = sample.sparkSession
+    ship_package(spark)
     local = sample.select(group, cluster, *features).toPandas()
     shared = spark.sparkContext.broadcast(local)
 

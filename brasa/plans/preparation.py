@@ -121,12 +121,7 @@ class DetectionStore:
         return self.ws.ensure(self._p("preparation_report"), self._build_report)
 
     def _build_clean(self) -> DataFrame:
-        featured = self.featured()
-        encoded = apply_dictionary(featured, self.dictionary())
-        clean = apply_ranges(encoded, ranges_dict(self.ranges()))
-        ordered = [c for c in featured.columns if c not in DERIVED_COLUMNS]
-        ordered += [c for c in DERIVED_COLUMNS if c in clean.columns]
-        return clean.select(*ordered)
+        return apply_stored(self.current(), self.fills(), self.dictionary(), self.ranges())
 
     def _build_report(self) -> DataFrame:
         raw = self.raw()
@@ -142,6 +137,22 @@ class DetectionStore:
         return self.spark.createDataFrame(rows, "item string, value bigint")
 
 
+def apply_stored(rows: DataFrame, fills: DataFrame, dictionary: DataFrame,
+                 ranges: DataFrame) -> DataFrame:
+    """Prepare current-version rows with stored fits: fill, derive, encode, scale.
+
+    Nothing is refitted: a value missing from the stored dictionary gets code
+    -1, and scaled values may fall outside 0 to 1.
+    """
+    imputed = apply_fill_values(rows, fill_values_dict(fills), WIDENED_COLUMNS)
+    featured = derive_features(imputed)
+    encoded = apply_dictionary(featured, dictionary)
+    clean = apply_ranges(encoded, ranges_dict(ranges))
+    ordered = [c for c in featured.columns if c not in DERIVED_COLUMNS]
+    ordered += [c for c in DERIVED_COLUMNS if c in clean.columns]
+    return clean.select(*ordered)
+
+
 def prepare_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole preparation stage and return the written clean table."""
     store = DetectionStore(spark, data_dir)
@@ -240,5 +251,31 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("n_rows", F.lit(len(clean.columns)).cast("int").alias("n_columns"))
 
 
+STORED_RUN_CUTOFF = "2024-10-01 00:00:00"
+
+
+def _utc(text: str):
+    return F.try_to_timestamp(F.lit(f"{text} +0000"), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
+def apply_stored_preparation(spark: SparkSession, data_dir: str,
+                             cutoff: str = STORED_RUN_CUTOFF) -> DataFrame:
+    """Prepare rows arriving after ``cutoff`` (UTC) with the fits of a run over earlier rows.
+
+    The earlier run prepares only the rows that arrived before the cutoff and
+    stores its fill values, dictionary and ranges; the current versions that
+    arrived on or after it are then prepared from those stored tables.
+    """
+    full = DetectionStore(spark, data_dir)
+    cut = _utc(cutoff)
+    early = DetectionStore(spark, data_dir, raw=full.raw().where(F.col("ingested_at") < cut),
+                           prefix="before_cutoff_")
+    early.clean()
+    new = full.current().where(F.col("ingested_at") >= cut)
+    out = apply_stored(new, early.fills(), early.dictionary(), early.ranges())
+    return out.select("fire_id", "acq_date", "mes", "hora", "estacao", "periodo_dia", "nivel_risco",
+                      *[f"{c}_enc" for c in ENCODED_COLUMNS], *[f"{c}_norm" for c in SCALED_COLUMNS])
+
+
 # Raw columns, for callers that need the declared order.
 RAW_DETECTION_COLUMNS = RAW_COLUMNS

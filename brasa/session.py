@@ -26,3 +26,32 @@ def get_session(master: str | None = None, app_name: str = "brasa",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``brasa`` importable in Python workers (for Arrow UDFs and state functions).
+
+    When the package is installed on every executor this is a no-op; otherwise
+    a zip of the package is added to the context once per application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="brasa-pkg-"), "brasa.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("brasa", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

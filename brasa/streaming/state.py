@@ -1,0 +1,142 @@
+"""Per-detection state kept across deliveries with ``applyInPandasWithState``.
+
+State lives in the state store, partitioned by ``fire_id`` like the shuffle
+before it, so memory grows with the number of detections spread over the
+executors, and each micro-batch touches only the detections it carries.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from brasa.session import ship_package
+from brasa.sources.schemas import RAW_COLUMNS, RAW_DETECTION_SCHEMA
+from brasa.streaming.common import version_key
+
+
+def _py(v):
+    """Plain Python value for the state store and the output frames."""
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if isinstance(v, np.generic):
+        v = v.item()
+        if isinstance(v, float) and math.isnan(v):
+            return None
+    return v
+
+
+def _records(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
+    out = []
+    for pdf in pdfs:
+        for rec in pdf.to_dict("records"):
+            out.append({k: _py(v) for k, v in rec.items()})
+    return out
+
+
+def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
+    data = {f.name: [r.get(f.name) for r in rows] for f in schema.fields}
+    pdf = pd.DataFrame(data, columns=[f.name for f in schema.fields])
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            pdf[f.name] = pdf[f.name].astype("Int64")
+        elif isinstance(f.dataType, T.TimestampType):
+            pdf[f.name] = pd.to_datetime(pdf[f.name], utc=True)
+        elif isinstance(f.dataType, T.DoubleType):
+            pdf[f.name] = pdf[f.name].astype("float64")
+    return pdf
+
+
+def track_current_versions(stream: DataFrame, carry_prev: list[str]) -> DataFrame:
+    """Emit a detection's row each time a delivery brings a newer current version.
+
+    Output: the raw columns of the new current version, ``has_prev`` and
+    ``prev_<c>`` for each column in ``carry_prev`` (the version it replaces).
+    A repeated or older version emits nothing, so replays change nothing.
+    """
+    prev_fields = [T.StructField(f"prev_{c}", RAW_DETECTION_SCHEMA[c].dataType) for c in carry_prev]
+    out_schema = T.StructType([*RAW_DETECTION_SCHEMA.fields, T.StructField("has_prev", T.BooleanType()),
+                               *prev_fields])
+    state_schema = RAW_DETECTION_SCHEMA
+
+    def step(key, pdfs, state) -> Iterator[pd.DataFrame]:
+        rows = _records(pdfs)
+        if not rows:
+            return
+        best = max(rows, key=version_key)
+        prev = dict(zip(RAW_COLUMNS, state.get)) if state.exists else None
+        if prev is not None and version_key(best) <= version_key(prev):
+            return
+        state.update(tuple(best[c] for c in RAW_COLUMNS))
+        row = dict(best)
+        row["has_prev"] = prev is not None
+        for c in carry_prev:
+            row[f"prev_{c}"] = prev[c] if prev is not None else None
+        yield _frame([row], out_schema)
+
+    ship_package(stream.sparkSession)
+    return stream.groupBy("fire_id").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("fire_id", T.LongType()), T.StructField("alert_at", T.TimestampType()),
+    T.StructField("brightness", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("version", T.StringType()),
+])
+
+
+def _alert_key(r: dict) -> tuple:
+    # earliest arrival, then the greatest brightness, smallest latitude, smallest
+    # longitude and greatest version text
+    def lo(v):
+        return (1, 0) if v is None else (0, v)
+
+    def hi_num(v):
+        return (1, 0) if v is None else (0, -v)
+
+    version = r["version"]
+    return (lo(r["ingested_at"]), hi_num(r["brightness"]), lo(r["latitude"]), lo(r["longitude"]),
+            (1, "") if version is None else (0, _Desc(version)))
+
+
+class _Desc:
+    """Wraps a string so that sorting puts the greatest first."""
+
+    def __init__(self, s: str):
+        self.s = s
+
+    def __lt__(self, other: _Desc) -> bool:
+        return self.s > other.s
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, _Desc) and self.s == other.s
+
+
+def alert_once(stream: DataFrame) -> DataFrame:
+    """One alert per detection: its first qualifying row, never repeated."""
+    state_schema = T.StructType([T.StructField("alerted_at", T.TimestampType())])
+
+    def step(key, pdfs, state) -> Iterator[pd.DataFrame]:
+        rows = _records(pdfs)
+        if state.exists or not rows:
+            return
+        first = min(rows, key=_alert_key)
+        state.update((first["ingested_at"],))
+        yield _frame([{"fire_id": first["fire_id"], "alert_at": first["ingested_at"],
+                       "brightness": first["brightness"], "latitude": first["latitude"],
+                       "longitude": first["longitude"], "version": first["version"]}], ALERT_SCHEMA)
+
+    ship_package(stream.sparkSession)
+    return stream.groupBy("fire_id").applyInPandasWithState(
+        step, ALERT_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout)
