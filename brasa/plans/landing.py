@@ -11,26 +11,27 @@ from brasa.plans.preparation import DetectionStore
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Domain rules of the MODIS active-fire format, in report order.
-RULES = {
-    "bad_date": ~is_iso_date(F.col("acq_date")),
-    "bad_time": (F.col("acq_time").isNull() | (F.col("acq_time") < 0) | (F.col("acq_time") > 2359)
-                 | (F.col("acq_time") % 100 > 59)),
-    "bad_latitude": (F.col("latitude") < -90) | (F.col("latitude") > 90),
-    "bad_longitude": (F.col("longitude") < -180) | (F.col("longitude") > 180),
-    "bad_confidence": (F.col("confidence").isNull() | (F.col("confidence") < 0)
-                       | (F.col("confidence") > 100)),
-    "bad_daynight": ~F.coalesce(F.col("daynight").isin("D", "N"), F.lit(False)),
-    "bad_satellite": ~F.coalesce(F.col("satellite").isin("Terra", "Aqua", "T", "A"), F.lit(False)),
-    "bad_measure": (F.col("brightness").isNull() | (F.col("brightness") < 0)
-                    | F.col("bright_t31").isNull() | (F.col("bright_t31") < 0)
-                    | F.col("frp").isNull() | (F.col("frp") < 0)),
-}
+def rules() -> dict:
+    """Domain rules of the MODIS active-fire format, in report order: name -> broken when."""
+    return {
+        "bad_date": ~is_iso_date(F.col("acq_date")),
+        "bad_time": (F.col("acq_time").isNull() | (F.col("acq_time") < 0) | (F.col("acq_time") > 2359)
+                     | (F.col("acq_time") % 100 > 59)),
+        "bad_latitude": (F.col("latitude") < -90) | (F.col("latitude") > 90),
+        "bad_longitude": (F.col("longitude") < -180) | (F.col("longitude") > 180),
+        "bad_confidence": (F.col("confidence").isNull() | (F.col("confidence") < 0)
+                           | (F.col("confidence") > 100)),
+        "bad_daynight": ~F.coalesce(F.col("daynight").isin("D", "N"), F.lit(False)),
+        "bad_satellite": ~F.coalesce(F.col("satellite").isin("Terra", "Aqua", "T", "A"), F.lit(False)),
+        "bad_measure": (F.col("brightness").isNull() | (F.col("brightness") < 0)
+                        | F.col("bright_t31").isNull() | (F.col("bright_t31") < 0)
+                        | F.col("frp").isNull() | (F.col("frp") < 0)),
+    }
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of the broken rules, in rule order."""
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RULES.items()])
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules().items()])
     return raw.withColumn("reasons", F.filter(flags, lambda x: x.isNotNull()))
 
 

@@ -8,6 +8,6 @@ SELECT * FROM (
     CASE WHEN daynight IS NULL OR daynight NOT IN ('D', 'N') THEN 'bad_daynight' END,
     CASE WHEN satellite IS NULL OR satellite NOT IN ('Terra', 'Aqua', 'T', 'A') THEN 'bad_satellite' END,
     CASE WHEN brightness IS NULL OR brightness < 0 OR bright_t31 IS NULL OR bright_t31 < 0 OR frp IS NULL OR frp < 0 THEN 'bad_measure' END
-  ], x -> x IS NOT NULL) AS reasons
+  ], lambda x: x IS NOT NULL) AS reasons
   FROM raw
 ) WHERE len(reasons) > 0
