@@ -1,6 +1,6 @@
 """Fixed label domains of the reports, in report order.
 
-The Portuguese labels are the output contract of the reports and their
+The Portuguese labels are the ones the reports print, and their
 spelling fixes the integer codes of the encoder, so they are kept verbatim.
 """
 

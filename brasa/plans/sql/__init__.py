@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the queries return.
 
 Each ``<query>.sql`` file holds the final SELECT of one query and may refer
 to the shared common table expressions of ``detections_base.sql``:

@@ -1,6 +1,6 @@
 """Reports over stored model outputs: earlier risk scores and stored centroids.
 
-These queries judge models that were trained elsewhere.  Risk scores are
+These queries evaluate models that were trained elsewhere.  Risk scores are
 compared with the brightness-based risk level of the clean detections;
 stored k-means centroids are applied to the clean cluster rows.
 """
