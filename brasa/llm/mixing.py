@@ -87,13 +87,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
             .select("_source", "source_size", "target", "_whole", "_rest",
                     F.coalesce("_cut._bucket", F.lit(-1)).alias("_cut"),
                     (F.col("_rest") - F.coalesce("_cut._before", F.lit(0))).alias("_left")))
-    rows = rows.join(plan, same_source)
-    in_cut = F.col("_bucket") == F.col("_cut")
+    # Joined by bucket as well, the rows to rank never meet all others of their source in a task.
+    inside = rows.join(plan, same_source & (F.col("_bucket") == F.col("_cut")))
+    outside = rows.join(plan, same_source & (F.col("_bucket") != F.col("_cut")))
     ranked = Window.partitionBy("source").orderBy("_order", "doc_id", "size")
     so_far = F.coalesce(F.sum("size").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     part = F.greatest(F.lit(0), F.least("size", F.col("_left") - F.col("_so_far")))
-    outside = rows.where(~in_cut).withColumn("_part", F.when(F.col("_bucket") < F.col("_cut"), F.col("size")).otherwise(0))
-    inside = rows.where(in_cut).withColumn("_so_far", so_far).withColumn("_part", part).drop("_so_far")
+    outside = outside.withColumn("_part", F.when(F.col("_bucket") < F.col("_cut"), F.col("size")).otherwise(0))
+    inside = inside.withColumn("_so_far", so_far).withColumn("_part", part).drop("_so_far")
     taken = (F.col("_whole") * F.col("size") + F.col("_part")).cast("long")
     return (outside.unionByName(inside).withColumn("taken", taken)
             .select(*[c for c in docs.columns if c not in added], *added))
