@@ -105,3 +105,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
     sized = Scratch(spark, "sizes").store(sized, "documents")
     return mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as the mix takes it, with all its columns.
+
+    The one document of a source that is taken in part is there if at least half of its words are taken.
+    """
+    rows = docs.select(F.struct("*").alias("_document"), "doc_id", "source", word_count("text").alias("size"))
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    taken = mix(rows).where("size > 0").withColumn("_times", times).where("_times > 0")
+    return taken.select("_document", F.explode(F.sequence(F.lit(1), "_times"))).select("_document.*")

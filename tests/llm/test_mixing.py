@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from brasa.llm.mixing import mix, source_targets, word_count
+from brasa.llm.mixing import mix, repeated_documents, source_targets, word_count
 
 
 def shared_out(sizes, weights=(5, 2, 1), share=1.5, epochs=2):
@@ -54,3 +54,12 @@ def test_words(spark):
     texts = [(None, 0), ("", 0), (" \n\t", 0), ("a b\nc\x0bd\x0c e", 5), ("a\xa0b c", 2)]
     df = spark.createDataFrame(texts, "text string, n long")
     assert df.where(word_count("text") != F.col("n")).count() == 0
+
+
+def test_rows_are_repeated(spark):
+    rows = [(i, "w " * (i % 7), "ab"[i % 2], i) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    mixed = repeated_documents(docs)
+    assert mixed.columns == docs.columns
+    total = sum(i % 7 for i in range(200))
+    assert abs(mixed.agg(F.sum(word_count("text"))).first()[0] - 1.5 * total) <= 7
