@@ -22,6 +22,8 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run takes what has arrived and ends, so no store needs to stay open.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 _KEEPER = "struct(doc_id, file, row)"
 

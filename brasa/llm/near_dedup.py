@@ -6,9 +6,10 @@ signatures turn that bound into equality: the elements' domain is split into gro
 partitions, so many that in one group at most one partition differs, and each group gives a signature
 for every choice of all its partitions but one.  Similar sets therefore share a signature.
 
-Sets that share one are joined in steps that keep large groups of copies linear.  First
-each set meets the nearest of the sets that lead its signatures.  Then only sets that are
-still apart are compared, in blocks.  Parity sketches, whose distance never exceeds
+Sets that share one are joined in steps that keep large groups of copies linear.  In a
+signature of many sets each meets the first and the last only.  Each set is linked with the nearest
+that it met, and afterwards only pairs that are still apart are looked at: those met before, and
+then, in blocks, those of large signatures.  Parity sketches, whose distance never exceeds
 that of the sets, sort out pairs before whole sets are compared.
 """
 
@@ -34,7 +35,9 @@ SIMILAR = 80
 BAND = 1.5
 #: Sets below this size have no similar set but equal ones.
 LEAST_SIZE = 4
-#: Rows of a block in which sets are compared with each other.
+#: Sets of a signature that all meet each other; in larger ones they meet the first and last.
+FEW = 6
+#: Rows of a block in which the sets of large signatures are compared.
 BLOCK = 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,8 +103,8 @@ def signatures(elements: np.ndarray) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Parity of the number of elements at each of a power of two of places, twice the set's size at least."""
-    size = max(64, 1 << (2 * len(elements) - 1).bit_length())
+    """Parity of the number of elements at each of a power of two of places, eight times the set's size at least."""
+    size = max(64, 1 << (8 * len(elements) - 1).bit_length())
     places = np.bincount((elements >> np.uint64(7)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((places & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -160,26 +163,31 @@ def _similar(a, b):
     return 100 * shared >= SIMILAR * (len(x) + len(y) - shared)
 
 
-def _compare_block(rows: pa.Table) -> pa.Table:
-    """Pairs of a stray and another set of a block, of different groups, that may be similar."""
-    node, label, n = (rows[c].to_numpy() for c in ("node", "label", "n"))
-    stray, marks = rows["stray"].to_numpy(), rows["sketch"].to_pylist()
-    others = np.flatnonzero(~stray)
-    by_size: dict[int, np.ndarray] = {}
-    found = []
-    for i in np.flatnonzero(stray):
-        own = np.frombuffer(marks[i], np.uint64)
-        if len(own) not in by_size:  # all others, folded to this length; shorter ones repeat this step below
-            by_size[len(own)] = np.array([np.bitwise_xor.reduce(np.frombuffer(marks[j], np.uint64).reshape(-1, len(own)), axis=0)
-                                          if len(marks[j]) >= 8 * len(own) else np.zeros(len(own), np.uint64) for j in others])
-        limit = (100 - SIMILAR) * (n[others] + n[i]) // (100 + SIMILAR)
-        near = np.bitwise_count(by_size[len(own)] ^ own).sum(1) <= limit if len(others) else np.zeros(0, bool)
-        near |= np.array([len(marks[j]) < 8 * len(own) for j in others], bool)
-        for j in others[near & (label[others] != label[i])]:
-            if may_be_similar(int(n[i]), int(n[j]), marks[i], marks[j]):
-                found.append((min(node[i], node[j]), max(node[i], node[j])))
-    a, b = zip(*set(found)) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _folded(marks: list[bytes], words: int) -> np.ndarray:
+    """Sketches as rows of ``words`` 64-bit numbers, the length of the shortest."""
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, words), axis=0) for m in marks])
+
+
+def _compare_block(nearest: bool):
+    """Pairs of a stray and another set of a block, in different groups, that may be similar; or each stray's nearest only."""
+    def compare(rows: pa.Table) -> pa.Table:
+        node, label, n = (rows[c].to_numpy() for c in ("node", "label", "n"))
+        stray, marks = rows["stray"].to_numpy(), rows["sketch"].to_pylist()
+        words = min(len(m) for m in marks) // 8
+        folded, others, found = _folded(marks, words), np.flatnonzero(~stray), set()
+        for i in np.flatnonzero(stray):
+            distance = np.bitwise_count(folded[others] ^ folded[i]).sum(1)
+            limit = (100 - SIMILAR) * (n[others] + n[i]) // (100 + SIMILAR)
+            at = np.flatnonzero((distance <= limit) & (label[others] != label[i]))
+            for j in others[at[np.argsort(distance[at], kind="stable")]]:
+                if may_be_similar(int(n[i]), int(n[j]), marks[i], marks[j]):
+                    found.add((min(node[i], node[j]), max(node[i], node[j])))
+                    if nearest:
+                        break
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
 
 
 def _links(pairs: DataFrame, elements: DataFrame) -> DataFrame:
@@ -202,46 +210,70 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     same = Window.partitionBy("signature")
     shared = (docs.mapInArrow(_sign, "signature long, node long")
-              .select("signature", "node", F.min("node").over(same).alias("leader"), F.max("node").over(same).alias("last"))
-              .where("leader < last").select("signature", "node", "leader"))
-    shared = scratch.store(shared, "shared").distinct()
-    sketches = scratch.store(sets.where("sketch is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-                             .join(shared.select("node").distinct(), "node", "left_semi"), "sketches")
-
-    # Each set with the nearest leader of its signatures.
-    of_leader = sketches.select(F.col("node").alias("leader"), F.col("n").alias("n_leader"), F.col("sketch").alias("of_leader"))
-    met = (shared.where("node <> leader").select("node", "leader").distinct().join(sketches, "node").join(of_leader, "leader")
-           .withColumn("distance", _distance("n", "n_leader", "sketch", "of_leader")).where("distance is not null"))
-    near = scratch.store(met.groupBy("node").agg(F.min(F.struct("distance", "leader")).alias("best"))
-                         .select(F.col("best.leader").alias("a"), F.col("node").alias("b")), "near")
+              .select("signature", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+              .where("first < last").distinct())
+    shared = scratch.store(shared, "shared")
+    sketches = (sets.where("sketch is not null").dropDuplicates(["node"]).select("node", "n", "sketch")
+                .join(shared.select("node").distinct(), "node", "left_semi"))
+    sketches = scratch.store(sketches, "sketches")
+    sizes = scratch.store(shared.groupBy("signature").agg(F.count("*").alias("n_nodes")).where("n_nodes > 2"), "sizes")
+
+    few = shared.join(sizes.where(F.col("n_nodes") <= FEW), "signature", "left_semi").select("signature", "node")
+    ends = shared.select("node", F.explode(F.array("first", "last")).alias("other"))
+    met = few.join(few.withColumnRenamed("node", "other"), "signature").select("node", "other").unionAll(ends)
+    met = met.where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    for c in "ab":
+        met = met.join(sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")), c)
+    met = met.where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)").select(
+        "a", "b", _distance("n_a", "n_b", "of_a", "of_b").alias("distance")).where("distance is not null")
+    met = scratch.store(met, "met")
 
     def whole_sets(pairs: DataFrame, name: str) -> DataFrame:
-        wanted = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{name}-nodes")
-        ids = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-        ids = scratch.store(ids.select("doc_id"), f"{name}-ids")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ids = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        ids = scratch.store(ids.select("doc_id").where("doc_id is not null").distinct(), f"{name}-ids")
         return scratch.store(docs.join(sendable(ids), "doc_id", "left_semi").mapInArrow(_elements, "node long, elements binary")
                              .dropDuplicates(["node"]), f"{name}-elements")
 
-    links = scratch.store(_links(near, whole_sets(near, "near")), "near-links")
-    groups = scratch.store(components(links, scratch, "first"), "first")
-
-    # Sets that share a signature but are still apart.  All but the signature's largest group are strays.
-    placed = shared.select("signature", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    sizes = placed.groupBy("signature", "label").count()
-    largest = (sizes.groupBy("signature").agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels"),
-                                              F.sum("count").alias("n_nodes"))
-               .where("labels > 1").select("signature", F.col("top.label").alias("top"), "n_nodes", (F.col("n_nodes") - F.col("top.count")).alias("n_strays")))
+    def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        for c in "ab":
+            pairs = pairs.join(groups.select(F.col("node").alias(c), F.col("label").alias(f"group_{c}")), c, "left")
+        return pairs.where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+
+    elements = whole_sets(met, "met")
+    links = groups = None
+
+    def link(pairs: DataFrame, elements: DataFrame, name: str) -> None:
+        """Add those of ``pairs`` that are similar, and join their groups."""
+        nonlocal links, groups
+        found = scratch.store(_links(pairs, elements), f"{name}-links")
+        links = found if links is None else links.unionByName(found)
+        groups = scratch.store(components(links, scratch, name), f"{name}-groups")
+
+    either = met.select("a", "b", "distance", F.explode(F.array("a", "b")).alias("node"))
+    link(either.groupBy("node").agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b").distinct(),
+         elements, "nearest")
+    link(still_apart(met, groups), elements, "met")
+
+    # Large signatures whose sets are still apart.  All but the largest group are strays.
+    large = shared.join(sizes.where(F.col("n_nodes") > FEW), "signature").select("signature", "node", "n_nodes")
+    large = scratch.store(large, "large")
     blocks = lambda c: F.ceil(F.col(c) / F.lit(BLOCK)).cast("int")
     block_of = lambda c: F.pmod(F.xxhash64("node"), blocks(c)).cast("int")
     every = lambda c: F.explode(F.sequence(F.lit(0), blocks(c) - 1))
-    apart = scratch.store(placed.join(largest, "signature"), "apart").join(sketches, "node")
     columns = ["signature", "node", "label", "n", "sketch"]
-    strays = apart.where("label <> top").select(*columns, F.lit(True).alias("stray"), block_of("n_strays").alias("i"), every("n_nodes").alias("j"))
-    others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
-    rest = strays.unionByName(others).groupBy("signature", "i", "j").applyInArrow(_compare_block, "a long, b long").distinct()
-    rest = scratch.store(rest, "rest")
-    more = _links(rest, whole_sets(rest, "rest"))
-    groups = scratch.store(components(links.unionByName(more), scratch, "all"), "all")
+    for name, nearest in (("strays", True), ("rest", False)):
+        placed = large.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        top = (placed.groupBy("signature", "label").count().groupBy("signature")
+               .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
+        apart = placed.join(top, "signature").withColumn("n_strays", F.col("n_nodes") - F.col("top.count"))
+        apart = scratch.store(apart.withColumn("top", F.col("top.label")), f"{name}-apart").join(sketches, "node")
+        strays = apart.where("label <> top").select(*columns, F.lit(True).alias("stray"), block_of("n_strays").alias("i"),
+                                                    every("n_nodes").alias("j"))
+        others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
+        pairs = strays.unionByName(others).groupBy("signature", "i", "j").applyInArrow(_compare_block(nearest), "a long, b long")
+        pairs = scratch.store(pairs.distinct(), name)
+        link(pairs, whole_sets(pairs, name), f"{name}-all")
 
     found = sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
