@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.llm.corpus import documents
+from brasa.llm.graph import sendable
 
 LEAST_DICE = 0.8
 
@@ -71,7 +72,7 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = LEAST_DICE)
              .withColumn("n", F.explode(F.sequence(F.ceil(F.col("n_known") / close).cast("int"),
                                                    F.floor(F.col("n_known") * close).cast("int")))))
     # A line of fewer words than any template allows, or of many more distinct pairs, finds no row to join.
-    found = passages(docs).withColumn("pairs", word_pairs("passage")).withColumn("n", F.size("pairs")).join(known, "n")
+    found = passages(docs).withColumn("pairs", word_pairs("passage")).withColumn("n", F.size("pairs")).join(sendable(known), "n")
     shared = F.size(F.array_intersect("pairs", "known"))
     per_passage = (found.select("doc_id", "at", "passage", "licence", (2 * shared / (F.col("n") + F.col("n_known"))).alias("dice"))
                    .where(F.col("dice") >= least).groupBy("doc_id", "at", "passage")

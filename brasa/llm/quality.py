@@ -119,6 +119,8 @@ def train(rows: DataFrame) -> QualityModel:
     Without examples of both kinds, every text that passes the fixed limits is good.
     """
     fold = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4))
+    # Stored before the features are made, as else those of all documents might be.
+    rows = Scratch(rows.sparkSession, "quality").store(rows.select("doc_id", "text", "label"), "sample")
     rows = rows.select("label", fold.alias("fold"), _vector("text").alias("features")).where("features is not null")
     rows = Scratch(rows.sparkSession, "quality").store(rows, "examples")
     fit, rest = rows.where("fold > 0"), rows.where("fold = 0")
