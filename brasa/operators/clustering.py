@@ -1,8 +1,7 @@
 """Clustering on numeric feature columns: assignment, cost, silhouette, training.
 
-Centroid sets are tiny (k rows per model), so they are read into the plan as
-literals after a size check; assigning a point is then one projection, with
-no join at all.  Lloyd iterations are one distributed aggregation each, and
+Each model's centroids travel as one array in a one-row table, so the plan has the
+same size for any number of them, and assigning a point is one projection.  Lloyd iterations are one distributed aggregation each, and
 only k centroids travel to the driver per round.  The silhouette needs all
 pairwise distances within a bounded sample; it runs in Arrow batches
 (``mapInPandas``) with the sample broadcast to every task, never as a join
@@ -24,18 +23,12 @@ from pyspark.sql import functions as F
 from brasa.session import ship_package
 
 CLUSTER_FEATURES = ["latitude", "longitude", "brightness", "frp"]
-# Largest centroid table that is inlined into the plan.
-MAX_CENTROIDS = 10_000
-SILHOUETTE_SAMPLE = 10_000
 
 
 def centroid_sets(centroids: DataFrame, features: list[str] | None = None
                   ) -> dict[str, list[tuple[int, list[float]]]]:
     """Read a (model_id, cluster_id, features...) table as {model: [(id, vector)]}."""
     features = features or CLUSTER_FEATURES
-    n = centroids.count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"{n} centroids exceed the inlined limit of {MAX_CENTROIDS}")
     rows = centroids.select("model_id", "cluster_id", *features).distinct().collect()
     out: dict[str, list[tuple[int, list[float]]]] = {}
     for r in rows:
@@ -45,31 +38,25 @@ def centroid_sets(centroids: DataFrame, features: list[str] | None = None
     return out
 
 
-def squared_distance(features: list[str], center: list[float]) -> Column:
-    total = None
-    for f, c in zip(features, center):
-        d = F.col(f) - F.lit(c)
-        term = d * d
-        total = term if total is None else total + term
-    return total
+CENTERS_TYPE = "array<struct<cluster_id: int, at: array<double>>>"
 
 
-def nearest(features: list[str], centers: list[tuple[int, list[float]]]) -> Column:
-    """Struct (d2, cluster_id) of the nearest centre; the smallest id wins a tie."""
-    return F.array_min(F.array(*[
-        F.struct(squared_distance(features, c).alias("d2"), F.lit(cid).alias("cluster_id"))
-        for cid, c in centers]))
+def nearest(features: list[str], centers: str) -> Column:
+    """Struct (d2, cluster_id) of the nearest centre in the array column ``centers``; the smallest id wins a tie."""
+    def distance(center: Column) -> Column:
+        terms = [(F.col(f) - center["at"][i]) * (F.col(f) - center["at"][i]) for i, f in enumerate(features)]
+        return F.struct(sum(terms[1:], terms[0]).alias("d2"), center["cluster_id"].alias("cluster_id"))
+
+    return F.array_min(F.transform(centers, distance))
 
 
 def assign(points: DataFrame, centers: dict[str, list[tuple[int, list[float]]]],
            features: list[str] | None = None) -> DataFrame:
     """One row per (point, model): model_id, cluster_id, squared distance ``d2``."""
     features = features or CLUSTER_FEATURES
-    per_model = F.array(*[F.struct(F.lit(m).alias("model_id"), nearest(features, cs).alias("best"))
-                          for m, cs in sorted(centers.items())])
-    return points.withColumn("_m", F.explode(per_model)).select(
-        "*", F.col("_m.model_id").alias("model_id"), F.col("_m.best.cluster_id").alias("cluster_id"),
-        F.col("_m.best.d2").alias("d2")).drop("_m")
+    models = points.sparkSession.createDataFrame(sorted(centers.items()), f"model_id string, _centers {CENTERS_TYPE}")
+    return (points.crossJoin(F.broadcast(models)).withColumn("_best", nearest(features, "_centers"))
+            .withColumns({"cluster_id": F.col("_best.cluster_id"), "d2": F.col("_best.d2")}).drop("_centers", "_best"))
 
 
 def lloyd(points: DataFrame, start: list[tuple[int, list[float]]], features: list[str] | None = None,
@@ -90,10 +77,11 @@ def lloyd(points: DataFrame, start: list[tuple[int, list[float]]], features: lis
         counts: dict[int, int] = {}
         while rounds < max_rounds:
             rounds += 1
-            a = nearest(features, cur).getField("cluster_id")
+            both = points.sparkSession.createDataFrame([(cur, prev or cur)], f"_now {CENTERS_TYPE}, _before {CENTERS_TYPE}")
+            a = nearest(features, "_now").getField("cluster_id")
             changed = (F.lit(True) if prev is None
-                       else nearest(features, prev).getField("cluster_id") != a)
-            agg = cached.groupBy(a.alias("cid")).agg(
+                       else nearest(features, "_before").getField("cluster_id") != a)
+            agg = cached.crossJoin(F.broadcast(both)).groupBy(a.alias("cid")).agg(
                 F.count(F.lit(1)).alias("n"), F.count_if(changed).alias("changed"),
                 *[F.sum(f).alias(f) for f in features]).collect()
             moved = sum(int(r["changed"]) for r in agg)

@@ -30,16 +30,30 @@ def fit_fill_values(df: DataFrame) -> DataFrame:
     text = [c for c, n in nulls.items() if n > 0 and isinstance(types[c], T.StringType)]
     if not numeric and not text:
         return spark.createDataFrame([], FILL_SCHEMA)
-    aggs = [F.median(c).alias(c) for c in numeric]
-    aggs += [F.mode(c, True).alias(c) for c in text]
-    row = df.agg(*aggs).first()
-    rows = [(c, "median", None if row[c] is None else float(row[c]), None) for c in numeric]
-    rows += [(c, "mode", None, row[c]) for c in text]
+    rows = []
+    if numeric:
+        row = df.agg(*[F.median(c).alias(c) for c in numeric]).first()
+        rows += [(c, "median", None if row[c] is None else float(row[c]), None) for c in numeric]
+    if text:
+        modes = most_frequent(df, text)
+        rows += [(c, "mode", None, modes.get(c)) for c in text]
     order = {c: i for i, c in enumerate(df.columns)}
     rows.sort(key=lambda r: order[r[0]])
     return spark.createDataFrame(rows, FILL_SCHEMA)
 
 
+def most_frequent(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Each text column's most frequent value, the smallest on a tie.
+
+    Values are counted across the cluster, so that no task holds all those of a column.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"))
+                                           for c in columns])).alias("v")).select("v.*")
+    counts = values.where(F.col("value").isNotNull()).groupBy("name", "value").agg((-F.count("*")).alias("less"))
+    best = counts.groupBy("name").agg(F.min(F.struct("less", "value")).alias("best")).select("name", "best.value")
+    return {r["name"]: r["value"] for r in best.collect()}
+
+
 def fill_values_dict(fills: DataFrame) -> dict[str, object]:
     """Stored fill values as a small dict (one entry per filled column)."""
     out = {}
@@ -67,7 +81,3 @@ def apply_fill_values(df: DataFrame, fills: dict[str, object],
             c = F.coalesce(c, F.lit(value).cast(T.DoubleType() if f.name in widen else f.dataType))
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-def empty_fills(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FILL_SCHEMA)

@@ -42,8 +42,7 @@ def apply_ranges(df: DataFrame, ranges: dict[str, tuple[float | None, float | No
         if lo is None or hi is None:
             norm = F.lit(None).cast("double")
         else:
-            width = hi - lo
-            norm = (x - F.lit(lo)) / F.lit(width if width != 0 else 1.0)
+            norm = (x - F.lit(lo)) / F.lit(hi - lo) if hi != lo else F.lit(0.0)
             norm = F.when(x.isNotNull(), norm)
         out = out.withColumn(f"{c}_norm", norm)
     return out

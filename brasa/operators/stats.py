@@ -187,12 +187,10 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     wh = rows.join(F.broadcast(fences), group).groupBy(group).agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"))
-    out = q.join(wh, group)
-    outl = rows.join(F.broadcast(out.select(group, "lower_whisker", "upper_whisker")), group) \
-        .groupBy(group).agg(F.count_if((F.col("v") < F.col("lower_whisker"))
-                                       | (F.col("v") > F.col("upper_whisker"))).alias("n_outliers"))
-    return out.join(outl, group).select(
+        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),
+        # Beyond a whisker is beyond its fence.
+        F.count_if((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))).alias("n_outliers"))
+    return q.join(wh, group).select(
         group, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "lower_whisker",
         "upper_whisker", F.col("n_outliers").cast("bigint").alias("n_outliers"))
 

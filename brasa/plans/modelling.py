@@ -9,6 +9,7 @@ seed, so its figures repeat the training stage's exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,7 @@ class ModelStore:
         """The saved training summary, training first if no model is saved."""
         try:
             return self.spark.read.parquet(f"{self.classifier_path()}/summary")
-        except Exception:
+        except AnalysisException:  # nothing saved yet
             return self.train_classifier()
 
     def load_classifier(self) -> tuple[RandomForestClassificationModel, list[str], list[str]]:
@@ -152,7 +153,7 @@ class ModelStore:
     def _ensure_clusters(self) -> None:
         try:
             self.spark.read.parquet(f"{self.cluster_path()}/inertia").first()
-        except Exception:
+        except AnalysisException:  # nothing saved yet
             self.train_clusters()
 
     def load_clusters(self) -> tuple[list[tuple[int, list[float]]], dict[int, str], float]:
@@ -225,8 +226,8 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training summary of the saved random forest (trained if none is saved yet)."""
-    return ModelStore(spark, data_dir).classifier_summary()
+    """Train the random forest, save it in place of an earlier one, and return the training summary."""
+    return ModelStore(spark, data_dir).train_classifier()
 
 
 def predict_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +269,8 @@ def cluster_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centroids, names and sizes of the saved three-cluster model (trained if needed)."""
-    return ModelStore(spark, data_dir).cluster_table()
+    """Fit the three clusters, save them in place of an earlier model, and return centroids, names and sizes."""
+    return ModelStore(spark, data_dir).train_clusters()
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def prepare_partner_detections(spark: SparkSession, data_dir: str) -> DataFrame:
         filled = _filled(spark, data_dir)
         text = F.col("datetime")
         day = parse_iso_date(F.regexp_extract(text, ISO_DATETIME_PATTERN, 1))
-        out = filled.withColumn("_day", F.when(text.rlike(ISO_DATETIME_PATTERN), day)) \
+        out = filled.withColumn("_day", F.when(parse_utc_datetime(text).isNotNull(), day)) \
             .withColumn("datetime", parse_utc_datetime(text))
         out = out.withColumns({"mes": F.month("_day"), "ano": F.year("_day"),
                                "dia_semana": fx.weekday(F.col("_day"))}).drop("_day")
