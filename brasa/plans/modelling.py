@@ -283,3 +283,12 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share, inertia and sampled silhouette of the saved cluster model."""
     return ModelStore(spark, data_dir).cluster_report()
+
+
+def trained_cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cluster row with its place and its named cluster in the saved model."""
+    centers, names, _ = ModelStore(spark, data_dir).load_clusters()
+    named = spark.createDataFrame(sorted(names.items()), "cluster_id int, cluster_name string")
+    placed = clustering.assign(cluster_rows(spark, data_dir), {"saved": centers})
+    return placed.join(F.broadcast(named), "cluster_id").select(
+        "fire_id", "latitude", "longitude", "cluster_id", "cluster_name")
