@@ -241,14 +241,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pairs.where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
 
     elements = whole_sets(met, "met")
-    links = groups = None
+    groups = None
 
     def link(pairs: DataFrame, elements: DataFrame, name: str) -> None:
-        """Add those of ``pairs`` that are similar, and join their groups."""
-        nonlocal links, groups
+        """Join the groups that those of ``pairs`` connect whose sets are similar."""
+        nonlocal groups
         found = scratch.store(_links(pairs, elements), f"{name}-links")
-        links = found if links is None else links.unionByName(found)
-        groups = scratch.store(components(links, scratch, name), f"{name}-groups")
+        if groups is not None:
+            if found.isEmpty():
+                return
+            found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("label").alias("b")))
+        groups = scratch.store(components(found, scratch, name), f"{name}-groups")
 
     either = met.select("a", "b", "distance", F.explode(F.array("a", "b")).alias("node"))
     link(either.groupBy("node").agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b").distinct(),
@@ -267,7 +270,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         top = (placed.groupBy("signature", "label").count().groupBy("signature")
                .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
         apart = placed.join(top, "signature").withColumn("n_strays", F.col("n_nodes") - F.col("top.count"))
-        apart = scratch.store(apart.withColumn("top", F.col("top.label")), f"{name}-apart").join(sketches, "node")
+        apart = scratch.store(apart.withColumn("top", F.col("top.label")), f"{name}-apart")
+        if apart.isEmpty():  # the sets of every large signature are in one group already
+            break
+        apart = apart.join(sketches, "node")
         strays = apart.where("label <> top").select(*columns, F.lit(True).alias("stray"), block_of("n_strays").alias("i"),
                                                     every("n_nodes").alias("j"))
         others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
