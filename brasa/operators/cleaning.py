@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that decide which version of a detection is current, in priority
@@ -19,6 +19,12 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def version_struct(columns: list[str], key: str = "fire_id", order: list[str] | None = None) -> Column:
+    """All columns but ``key``, so arranged that the greatest struct is the current version; NULL is lowest."""
+    order = VERSION_ORDER if order is None else order
+    return F.struct(*order, *[c for c in columns if c != key and c not in order])
+
+
 def current_versions(df: DataFrame, key: str = "fire_id",
                      order: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the greatest row by ``order`` then all columns, NULL lowest.
@@ -30,12 +36,8 @@ def current_versions(df: DataFrame, key: str = "fire_id",
     Partial aggregation runs before the shuffle, so a hot key is reduced
     inside each input task.
     """
-    order = VERSION_ORDER if order is None else order
-    cols = df.columns
-    rank = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                    *[F.col(c) for c in cols])
-    best = df.groupBy(key).agg(F.max(rank).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    best = df.groupBy(key).agg(F.max(version_struct(df.columns, key, order)).alias("_best"))
+    return best.select(*[key if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> dict[str, int]:

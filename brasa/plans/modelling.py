@@ -9,7 +9,6 @@ seed, so its figures repeat the training stage's exactly.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,9 @@ N_CLUSTERS = 3
 ELBOW_KS = list(range(2, 9))
 STARTS = 10
 SEED = 42
+# Names of the saved models in the workspace.
+CLASSIFIER = "models/risk_classifier"
+CLUSTERS = "models/intensity_clusters"
 
 
 class ModelStore:
@@ -54,7 +56,10 @@ class ModelStore:
         return [r[0] for r in rows.select(clf.TARGET, "label").distinct().orderBy("label").collect()]
 
     def classifier_path(self) -> str:
-        return self.ws.path("models/risk_classifier")
+        """Folder of the saved classifier, trained first if there is none for this input."""
+        if self.ws.latest(CLASSIFIER) is None:
+            self.train_classifier()
+        return self.ws.latest(CLASSIFIER)
 
     def train_classifier(self) -> DataFrame:
         """Fit the forest on the train split, save it and its side tables; return the summary."""
@@ -65,8 +70,8 @@ class ModelStore:
             model = clf.train_forest(train, features, SEED)
         finally:
             train.unpersist()
-        path = self.classifier_path()
-        model.write().overwrite().save(f"{path}/forest")
+        path = self.ws.new_version(CLASSIFIER)
+        model.write().save(f"{path}/forest")
         side = {
             "classes": self.spark.createDataFrame(list(enumerate(classes)), "label int, class string"),
             "features": self.spark.createDataFrame(list(enumerate(features)), "position int, feature string"),
@@ -75,7 +80,7 @@ class ModelStore:
             "normalization_ranges": self.det.ranges(),
         }
         for name, df in side.items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            df.write.parquet(f"{path}/{name}")
         test = self._scored(model, features, classes).where(F.col("split") == "test")
         acc = test.agg(F.avg((F.col("actual_risk") == F.col("predicted_risk")).cast("double"))).first()[0]
         counts = rows.groupBy("split").count().collect()
@@ -85,20 +90,13 @@ class ModelStore:
               float(acc) if acc is not None else None)],
             "n_train bigint, n_test bigint, n_features int, n_trees int, max_depth int, "
             "test_accuracy double")
-        summary.write.mode("overwrite").parquet(f"{path}/summary")
+        summary.write.parquet(f"{path}/summary")
         imp = self.spark.createDataFrame(clf.importances(model, features), "feature string, importance double")
-        imp.write.mode("overwrite").parquet(f"{path}/importances")
+        imp.write.parquet(f"{path}/importances")
+        self.ws.publish(path)
         return self.spark.read.parquet(f"{path}/summary")
 
-    def classifier_summary(self) -> DataFrame:
-        """The saved training summary, training first if no model is saved."""
-        try:
-            return self.spark.read.parquet(f"{self.classifier_path()}/summary")
-        except AnalysisException:  # nothing saved yet
-            return self.train_classifier()
-
     def load_classifier(self) -> tuple[RandomForestClassificationModel, list[str], list[str]]:
-        self.classifier_summary()
         path = self.classifier_path()
         model = RandomForestClassificationModel.load(f"{path}/forest")
         classes = [r["class"] for r in self.spark.read.parquet(f"{path}/classes").orderBy("label").collect()]
@@ -122,9 +120,17 @@ class ModelStore:
 
     # -------------------------------------------------------------- clusters
     def cluster_path(self) -> str:
-        return self.ws.path("models/intensity_clusters")
+        """Folder of the saved clusters, fitted first if there are none for this input."""
+        if self.ws.latest(CLUSTERS) is None:
+            self.fit_clusters()
+        return self.ws.latest(CLUSTERS)
 
     def train_clusters(self) -> DataFrame:
+        """Fit and save the clusters; return their centroids and sizes."""
+        self.fit_clusters()
+        return self.cluster_table()
+
+    def fit_clusters(self) -> None:
         """Best of ten k-means starts for k = 3, renumbered by descending centroid frp."""
         points = cluster_rows(self.spark, self.data_dir).persist()
         try:
@@ -132,11 +138,10 @@ class ModelStore:
             self._save_clusters(model, cost)
         finally:
             points.unpersist()
-        return self.cluster_table()
 
     def _save_clusters(self, model: KMeansModel, cost: float) -> None:
-        path = self.cluster_path()
-        model.write().overwrite().save(f"{path}/kmeans")
+        path = self.ws.new_version(CLUSTERS)
+        model.write().save(f"{path}/kmeans")
         centers = [list(map(float, c)) for c in model.clusterCenters()]
         order = sorted(range(len(centers)), key=lambda i: (-centers[i][3], i))
         rows = []
@@ -146,19 +151,12 @@ class ModelStore:
         self.spark.createDataFrame(
             rows, "cluster_id int, model_index int, cluster_name string, latitude double, "
                   "longitude double, brightness double, frp double") \
-            .write.mode("overwrite").parquet(f"{path}/clusters")
-        self.spark.createDataFrame([(cost,)], "inertia double").write.mode("overwrite") \
-            .parquet(f"{path}/inertia")
-
-    def _ensure_clusters(self) -> None:
-        try:
-            self.spark.read.parquet(f"{self.cluster_path()}/inertia").first()
-        except AnalysisException:  # nothing saved yet
-            self.train_clusters()
+            .write.parquet(f"{path}/clusters")
+        self.spark.createDataFrame([(cost,)], "inertia double").write.parquet(f"{path}/inertia")
+        self.ws.publish(path)
 
     def load_clusters(self) -> tuple[list[tuple[int, list[float]]], dict[int, str], float]:
         """Renumbered centres, names and training inertia of the saved model."""
-        self._ensure_clusters()
         path = self.cluster_path()
         model = KMeansModel.load(f"{path}/kmeans")
         centers = [list(map(float, c)) for c in model.clusterCenters()]

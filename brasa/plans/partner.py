@@ -30,14 +30,14 @@ PARTNER_SCALED = ["frp", "confidence", "latitude", "longitude"]
 
 
 def _distinct_partner(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, "partner_detections")
     return ws.ensure("partner_distinct",
                      lambda: drop_duplicate_rows(read_partner_raw(spark, ws.input("partner_detections"))))
 
 
 def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _distinct_partner(spark, data_dir)
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, "partner_detections")
     fills = ws.ensure("partner_fill_values", lambda: fit_fill_values(rows))
     return apply_fill_values(rows, fill_values_dict(fills), ["confidence"])
 
@@ -74,7 +74,7 @@ def approx_risk_by_frp_quantile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prepare_partner_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation of the partner feed; writes and returns the clean partner table."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, "partner_detections", renew=True)
 
     def build() -> DataFrame:
         raw = read_partner_raw(spark, ws.input("partner_detections"))

@@ -14,6 +14,7 @@ so that scoring new data reuses them without refitting.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from brasa.operators.encoding import ENCODED_COLUMNS, apply_dictionary, fit_dict
 from brasa.operators.imputation import apply_fill_values, fill_values_dict, fit_fill_values
 from brasa.operators.scaling import SCALED_COLUMNS, apply_ranges, fit_ranges, ranges_dict
 from brasa.sources.detections import read_raw_detections
-from brasa.sources.schemas import RAW_COLUMNS
 from brasa.sources.store import Workspace
 
 log = logging.getLogger(__name__)
@@ -79,9 +79,9 @@ class DetectionStore:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str = "modis_detections",
-                 raw: DataFrame | None = None, prefix: str = ""):
+                 raw: DataFrame | None = None, prefix: str = "", renew: bool = False):
         self.spark = spark
-        self.ws = Workspace(spark, data_dir)
+        self.ws = Workspace(spark, data_dir, name, renew)
         self.name = name
         self._raw = raw
         self.prefix = prefix
@@ -154,8 +154,8 @@ def apply_stored(rows: DataFrame, fills: DataFrame, dictionary: DataFrame,
 
 
 def prepare_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole preparation stage and return the written clean table."""
-    store = DetectionStore(spark, data_dir)
+    """Run the whole preparation stage, replacing what an earlier run stored, and return the clean table."""
+    store = DetectionStore(spark, data_dir, renew=True)
     store.report()
     return store.clean()
 
@@ -269,13 +269,9 @@ def apply_stored_preparation(spark: SparkSession, data_dir: str,
     full = DetectionStore(spark, data_dir)
     cut = _utc(cutoff)
     early = DetectionStore(spark, data_dir, raw=full.raw().where(F.col("ingested_at") < cut),
-                           prefix="before_cutoff_")
+                           prefix=f"before_{re.sub(r'[^0-9]', '', cutoff)}_")
     early.clean()
     new = full.current().where(F.col("ingested_at") >= cut)
     out = apply_stored(new, early.fills(), early.dictionary(), early.ranges())
     return out.select("fire_id", "acq_date", "mes", "hora", "estacao", "periodo_dia", "nivel_risco",
                       *[f"{c}_enc" for c in ENCODED_COLUMNS], *[f"{c}_norm" for c in SCALED_COLUMNS])
-
-
-# Raw columns, for callers that need the declared order.
-RAW_DETECTION_COLUMNS = RAW_COLUMNS
