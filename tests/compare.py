@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["modis_detections", "partner_detections", "risk_scores", "kmeans_centroids"]
+TABLES = ["modis_detections", "partner_detections", "risk_scores", "kmeans_centroids", "state_boundaries"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
