@@ -14,6 +14,8 @@ from brasa.sources.store import checkpoint_root
 #: Rows of a batch that are turned into Python strings at a time.
 SLICE = 256
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus table of ``data_dir``, with the library importable in Python workers."""
@@ -32,8 +34,16 @@ class Scratch:
         return f"{self.folder}/{name}"
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the stored copy, whose lineage starts at the files."""
-        df.write.parquet(self.path(name))
+        """Write ``df`` and return the stored copy, whose lineage starts at the files.
+
+        Nothing reads the shuffles behind it again, so their files go as soon as it is written.
+        """
+        before = self.spark.conf.get(_CLEAN_SHUFFLES)
+        self.spark.conf.set(_CLEAN_SHUFFLES, "true")
+        try:
+            df.write.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(_CLEAN_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
 

@@ -2,17 +2,16 @@
 
 Every string of ``LENGTH`` bytes contains an anchor: a position whose next ``GRAM`` bytes hash lowest among
 those around it.  Equal strings have their anchors at the same place, so only texts around anchors that several
-documents share need sorting.  All strings of ``LENGTH`` bytes that begin before such an anchor are sorted by a
+documents share need sorting.  What follows an anchor, and what stands before it read backwards, is sorted by a
 multikey quicksort down to a shallow depth.  Those that still agree have long common prefixes;
-blind tries, which look at the bytes where strings part and compare whole strings once, order them.  Strings that end
-up together are equal, and all but those of the first document are removed.
+blind tries, which look at the bytes where strings part and compare whole strings once, order them.  As in a suffix
+array, neighbours in these orders tell how far texts agree on both sides of an anchor, and so which strings of
+``LENGTH`` bytes around it are equal.  All but those of the first document are removed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +27,14 @@ GRAM = 20
 SHALLOW = 4
 #: Text kept on either side of an anchor's first byte.
 BEFORE, AFTER = LENGTH - GRAM, LENGTH
+#: Stands for what lies beyond a text's ends; UTF-8 has no such byte.
+BEYOND = 0xFF
+#: Contexts that a task compares at a time, unless a single anchor has more.
+COMPARED = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("content", pa.int64()), ("at", pa.int32())])
-_CONTEXTS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("content", pa.int64()), ("at", pa.int32()),
-                       ("before", pa.int32()), ("context", pa.binary())])
+_CONTEXTS = pa.schema([*_ANCHORS, ("context", pa.binary())])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
 
 
@@ -83,7 +85,8 @@ class BlindTrie:
         node = self.root
         while node[1]:
             node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
-        agree = len(commonprefix((string, node[2])))  # the only comparison of whole strings
+        differ = int.from_bytes(string) ^ int.from_bytes(node[2])  # the only comparison of whole strings
+        agree = len(string) - (differ.bit_length() + 7) // 8
         if agree == len(string):
             node[3].append(item)
             return
@@ -128,93 +131,151 @@ def sorted_groups(strings: list[bytes]) -> Iterator[list[int]]:
             waiting += [(x, d) for x, d in ((more, depth), (same, depth + 1), (less, depth)) if x]
 
 
-def repeated_spans(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int] | None]:
-    """For the contexts of one anchor, as (doc_id, bytes before the anchor, context): which part, relative to the
-    anchor, strings of smaller documents cover."""
-    first: dict[tuple[int, bytes], int] = {}
-    for doc, before, context in rows:
-        key = before, context
-        first[key] = min(doc, first.get(key, doc))
-    kept = list(first)
-    covered: dict[int, list[int]] = defaultdict(list)
-    if len(kept) > 1:
+def _binary(strings: np.ndarray) -> pa.Array:
+    """The rows of a matrix of bytes."""
+    n, width = strings.shape
+    offsets = np.arange(n + 1, dtype=np.int32) * width
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(strings))])
+
+
+def _matrix(strings: pa.Array, width: int) -> np.ndarray:
+    """Strings of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(strings.to_pylist()), np.uint8).reshape(-1, width)
+
+
+def agreeing(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each string's place in the order of the distinct ones, and how many bytes each of those shares with the one before."""
+    coded = _binary(strings).dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    order = np.array([group[0] for group in sorted_groups(distinct)])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    ordered = _matrix(coded.dictionary, strings.shape[1])[order]
+    shared = np.concatenate([[0], (ordered[1:] != ordered[:-1]).argmax(1)])
+    return place[coded.indices.to_numpy()], shared
+
+
+def repeated_spans(anchor: np.ndarray, doc: np.ndarray, context: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end, relative to the anchor, of what strings of smaller documents cover; equal if there is nothing.
+
+    All contexts of an anchor are among the rows.  Strings around one anchor all hold it, so together they cover a
+    single run.
+    """
+    coded = context.dictionary_encode()
+    own, window = coded.indices.to_numpy(), _matrix(coded.dictionary, BEFORE + AFTER)
+    first = np.full(len(window), np.iinfo(np.int64).max)
+    np.minimum.at(first, own, doc)
+    before = BEFORE - (window[:, :BEFORE] == BEYOND).sum(1)
+    after = AFTER - (window[:, BEFORE:] == BEYOND).sum(1)
+    low, high = np.zeros(len(window), np.int64), np.zeros(len(window), np.int64)
+
+    anchor_of = np.empty(len(window), np.int64)
+    anchor_of[own] = anchor
+    _, group, size = np.unique(anchor_of, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(size[group] > 1)
+    if len(several):
+        (left, left_shared), (right, right_shared) = (
+            agreeing(x) for x in (window[several, :BEFORE][:, ::-1], window[several, BEFORE:]))
         for back in range(BEFORE + 1):  # strings that begin so many bytes before the anchor
-            having = [i for i, (before, c) in enumerate(kept) if before >= back and len(c) - before + back >= LENGTH]
-            for group in sorted_groups([kept[i][1][kept[i][0] - back:kept[i][0] - back + LENGTH] for i in having]) if len(having) > 1 else ():
-                least = min(first[kept[having[g]]] for g in group)
-                for g in group:
-                    if first[kept[having[g]]] > least:
-                        covered[having[g]].append(back)
-    number = {key: i for i, key in enumerate(kept)}
-    out = []
-    for doc, before, context in rows:
-        backs = covered[number[before, context]]
-        if doc > first[before, context] and len(context) >= LENGTH:
-            backs = [0 if len(context) - before >= LENGTH else LENGTH - len(context) + before, before]
-        # Strings around one anchor all hold it, so together they cover a single run.
-        out.append((-max(backs), LENGTH - min(backs)) if backs else None)
-    return out
+            fits = np.flatnonzero((before[several] >= back) & (after[several] >= LENGTH - back))
+            if len(fits) < 2:
+                continue
+            same_left, same_right = np.cumsum(left_shared < back), np.cumsum(right_shared < LENGTH - back)
+            key = same_left[left[fits]] * (len(right_shared) + 1) + same_right[right[fits]]
+            order = np.argsort(key)
+            starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+            docs = first[several[fits[order]]]
+            least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(starts, append=len(order)))
+            later = several[fits[order[docs > least]]]
+            high[later] = np.where(high[later] == 0, LENGTH - back, high[later])
+            low[later] = -back
+    copy = (doc > first[own]) & ((before + after)[own] >= LENGTH)  # an earlier document has all of the context
+    return np.where(copy, -before[own], low[own]), np.where(copy, after[own], high[own])
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def flush() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], schema=_ANCHORS)
+
     for key, text in texts(batches):
         data = text.encode("utf-8", "replace")
         at, value = anchors(data)
         if len(at) and key is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.full(len(at), key)),
-                                              pa.array(np.full(len(at), content_of(data))), pa.array(at.astype(np.int32))], schema=_ANCHORS)
+            held.append((value.view(np.int64), np.full(len(at), key), np.full(len(at), content_of(data)), at.astype(np.int32)))
+            size += len(at)
+        if size >= 100_000:
+            yield flush()
+            held, size = [], 0
+    if held:
+        yield flush()
 
 
-def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = Rows(_CONTEXTS, most_rows=50_000)
+def _with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes, int, dict[str, np.ndarray]]]:
+    """doc_id, text, its ``content_of`` and, as arrays, the fields of those structs in the third column that belong to it."""
     for batch in batches:
-        for i, (key, text) in enumerate(texts(iter([batch]))):
+        lists = batch.column(2)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        flat = lists.flatten()
+        fields, begin = {f.name: flat.field(f.name).to_numpy() for f in flat.type}, 0
+        for end, (key, text) in zip(ends.tolist(), texts(iter([batch]))):
             data = text.encode("utf-8", "replace")
-            own = content_of(data)
-            for x in batch.column(2)[i].as_py():
-                if x["content"] == own:
-                    at = x["at"]
-                    low = max(0, at - BEFORE)
-                    yield from out.add((x["anchor"], key, own, at, at - low, data[low:at + AFTER]), 100)
-    yield from out.flush()
+            content = content_of(data)
+            mine = fields["content"][begin:end] == content
+            yield key, data, content, {name: values[begin:end][mine] for name, values in fields.items()}
+            begin = end
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the contexts, which come sorted by anchor."""
-    out, now, held = Rows(_SPANS, most_rows=50_000), None, []
+def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, data, content, found in _with_lists(batches):
+        padded = np.full(len(data) + BEFORE + AFTER, BEYOND, np.uint8)
+        padded[BEFORE:BEFORE + len(data)] = np.frombuffer(data, np.uint8)
+        around = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + AFTER)
+        n = len(found["at"])
+        if n:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found["anchor"]), pa.array(np.full(n, key)), pa.array(np.full(n, content)), pa.array(found["at"]),
+                 _binary(around[found["at"]])], schema=_CONTEXTS)
 
-    def spans() -> Iterator[pa.RecordBatch]:
-        for (_, doc, content, at, _, _), span in zip(held, repeated_spans([(r[1], r[4], r[5]) for r in held])):
-            if span:
-                yield from out.add((doc, content, at + span[0], at + span[1]))
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the contexts, which come sorted by anchor."""
+    def spans(rows: pa.RecordBatch) -> pa.RecordBatch:
+        anchor, doc, content, at = (rows.column(i).to_numpy() for i in range(4))
+        low, high = repeated_spans(anchor, doc, rows.column(4))
+        found = high > low
+        return pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (
+            doc, content, (at + low).astype(np.int32), (at + high).astype(np.int32))], schema=_SPANS)
+
+    held, size, enough = [], 0, COMPARED
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[0] != now:
-                yield from spans()
-                now, held = row[0], []
-            held.append(row)
-    yield from spans()
-    yield from out.flush()
+        held.append(batch)
+        size += batch.num_rows
+        if size >= enough:
+            rows = pa.concat_batches(held)
+            anchor = rows.column(0).to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1]))  # rows of anchors that are complete
+            if whole:
+                yield spans(rows.slice(0, whole))
+            held, size = [rows.slice(whole)], len(anchor) - whole
+            enough = max(COMPARED, 2 * size)
+    if size:
+        yield spans(pa.concat_batches(held))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
     out = Rows(schema)
-    for batch in batches:
-        for i, (key, text) in enumerate(texts(iter([batch]))):
-            data = text.encode("utf-8", "replace")
-            own, at, kept, removed, runs = content_of(data), 0, [], 0, 0
-            spans = sorted((x["begin"], x["end"]) for x in batch.column(2)[i].as_py() or () if x["content"] == own)
-            end = -1
-            for low, high in spans:
-                runs += low > end
-                if high > end:
-                    kept.append(data[at:max(at, low)])
-                    removed += high - max(low, end, 0)
-                    at = end = high
-            kept.append(data[at:])
-            yield from out.add((key, len(data), removed, runs, b"".join(kept)), len(data))
+    for key, data, _, spans in _with_lists(batches):
+        begin, end = [], []
+        if len(spans["begin"]):
+            order = np.argsort(spans["begin"])
+            low, high = spans["begin"][order], np.maximum.accumulate(spans["end"][order])
+            gap = np.flatnonzero(low[1:] > high[:-1])
+            begin, end = low[np.append(0, gap + 1)].tolist(), high[np.append(gap, -1)].tolist()
+        kept = b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)]))
+        yield from out.add((key, len(data), len(data) - len(kept), len(begin), kept), len(data))
     yield from out.flush()
 
 
@@ -231,8 +292,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = (docs.mapInArrow(_find, "anchor long, doc_id long, content long, at int")
               .select("*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
               .where("first < last").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "content", "at")).alias("anchors")))
+    shared = scratch.store(shared, "shared")
     contexts = (docs.join(shared, "doc_id").select("doc_id", "text", "anchors")
-                .mapInArrow(_cut_contexts, "anchor long, doc_id long, content long, at int, before int, context binary"))
+                .mapInArrow(_cut_contexts, "anchor long, doc_id long, content long, at int, context binary"))
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, content long, begin int, end int")
     spans = scratch.store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("content", "begin", "end")).alias("spans")), "spans")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
