@@ -41,7 +41,7 @@ class Scratch:
         before = self.spark.conf.get(_CLEAN_SHUFFLES)
         self.spark.conf.set(_CLEAN_SHUFFLES, "true")
         try:
-            df.write.parquet(self.path(name))
+            df.write.option("compression", "zstd").parquet(self.path(name))
         finally:
             self.spark.conf.set(_CLEAN_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(self.path(name))

@@ -279,6 +279,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
         pairs = strays.unionByName(others).groupBy("signature", "i", "j").applyInArrow(_compare_block(nearest), "a long, b long")
         pairs = scratch.store(pairs.distinct(), name)
+        if pairs.isEmpty():  # no stray has a set near it
+            break
         link(pairs, whole_sets(pairs, name), f"{name}-all")
 
     found = sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left").withColumn(

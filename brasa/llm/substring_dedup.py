@@ -295,6 +295,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = scratch.store(shared, "shared")
     contexts = (docs.join(shared, "doc_id").select("doc_id", "text", "anchors")
                 .mapInArrow(_cut_contexts, "anchor long, doc_id long, content long, at int, context binary"))
+    contexts = scratch.store(contexts, "contexts")  # contexts of a text overlap, so that they take little room in its order
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, content long, begin int, end int")
     spans = scratch.store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("content", "begin", "end")).alias("spans")), "spans")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
