@@ -42,10 +42,12 @@ class ModelStore:
     # ------------------------------------------------------------ classifier
     def classifier_rows(self) -> DataFrame:
         """Feature rows with ``label`` and ``split``, written once."""
-        def build() -> DataFrame:
-            table, _ = clf.feature_table(self.det.clean())
-            return stratified_split(table, "fire_id", clf.TARGET, 0.2, SEED, salt="split")
-        return self.ws.ensure("classifier_rows", build)
+        return self.ws.ensure("classifier_rows", self.split_clean_rows)
+
+    def split_clean_rows(self) -> DataFrame:
+        """The feature rows and their split, made anew from the clean table."""
+        table, _ = clf.feature_table(self.det.clean())
+        return stratified_split(table, "fire_id", clf.TARGET, 0.2, SEED, salt="split")
 
     def features(self) -> list[str]:
         rows = self.classifier_rows()
@@ -235,7 +237,11 @@ def predict_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision, recall, F1 on the test split."""
-    s = metrics.summary(metrics.confusion(ModelStore(spark, data_dir).test_pairs(), []), [])
+    return _holdout_summary(ModelStore(spark, data_dir).test_pairs())
+
+
+def _holdout_summary(pairs: DataFrame) -> DataFrame:
+    s = metrics.summary(metrics.confusion(pairs, []), [])
     return s.select(F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1_score")
 
 
@@ -258,7 +264,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reevaluate_saved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forest, rebuild the holdout from the seed and score it again."""
-    return holdout_classification_metrics(spark, data_dir)
+    store = ModelStore(spark, data_dir)
+    model, features, classes = store.load_classifier()
+    test = store.split_clean_rows().where(F.col("split") == "test")
+    return _holdout_summary(clf.predict(model, test, features, classes).select(
+        F.col(clf.TARGET).alias("actual"), F.col("predicted_risk").alias("predicted")))
 
 
 def cluster_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
