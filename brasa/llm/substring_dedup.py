@@ -7,6 +7,9 @@ multikey quicksort down to a shallow depth.  Those that still agree have long co
 blind tries, which look at the bytes where strings part and compare whole strings once, order them.  As in a suffix
 array, neighbours in these orders tell how far texts agree on both sides of an anchor, and so which strings of
 ``LENGTH`` bytes around it are equal.  All but those of the first document are removed.
+
+Equal contexts are merged before they are compared.  An anchor that still has more of them than one task should
+hold is settled by grouping its strings of ``LENGTH`` bytes themselves.
 """
 
 from __future__ import annotations
@@ -29,13 +32,15 @@ SHALLOW = 4
 BEFORE, AFTER = LENGTH - GRAM, LENGTH
 #: Stands for what lies beyond a text's ends; UTF-8 has no such byte.
 BEYOND = 0xFF
-#: Contexts that a task compares at a time, unless a single anchor has more.
+#: Contexts that a task compares at a time.  Anchors with more are compared string by string, and copies of one
+#: context beyond it go to several tasks.
 COMPARED = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("content", pa.int64()), ("at", pa.int32())])
-_CONTEXTS = pa.schema([*_ANCHORS, ("context", pa.binary())])
-_SPANS = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
+_CONTEXTS = pa.schema([*_ANCHORS, ("after", pa.int32()), ("context", pa.binary())])
+_COMPARED = pa.schema([("anchor", pa.int64()), ("context", pa.binary()), ("first", pa.int64()), ("last", pa.int64()),
+                       ("n", pa.int64()), ("low", pa.int32()), ("high", pa.int32())])
 
 
 def content_of(data: bytes) -> int:
@@ -155,23 +160,18 @@ def agreeing(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place[coded.indices.to_numpy()], shared
 
 
-def repeated_spans(anchor: np.ndarray, doc: np.ndarray, context: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def repeated_spans(anchor: np.ndarray, first: np.ndarray, context: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end, relative to the anchor, of what strings of smaller documents cover; equal if there is nothing.
 
-    All contexts of an anchor are among the rows.  Strings around one anchor all hold it, so together they cover a
-    single run.
+    All contexts of an anchor are among the rows, each once with its first document.  Strings around one anchor all
+    hold it, so together they cover a single run.
     """
-    coded = context.dictionary_encode()
-    own, window = coded.indices.to_numpy(), _matrix(coded.dictionary, BEFORE + AFTER)
-    first = np.full(len(window), np.iinfo(np.int64).max)
-    np.minimum.at(first, own, doc)
+    window = _matrix(context, BEFORE + AFTER)
     before = BEFORE - (window[:, :BEFORE] == BEYOND).sum(1)
     after = AFTER - (window[:, BEFORE:] == BEYOND).sum(1)
     low, high = np.zeros(len(window), np.int64), np.zeros(len(window), np.int64)
 
-    anchor_of = np.empty(len(window), np.int64)
-    anchor_of[own] = anchor
-    _, group, size = np.unique(anchor_of, return_inverse=True, return_counts=True)
+    _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
     several = np.flatnonzero(size[group] > 1)
     if len(several):
         (left, left_shared), (right, right_shared) = (
@@ -189,8 +189,7 @@ def repeated_spans(anchor: np.ndarray, doc: np.ndarray, context: pa.Array) -> tu
             later = several[fits[order[docs > least]]]
             high[later] = np.where(high[later] == 0, LENGTH - back, high[later])
             low[later] = -back
-    copy = (doc > first[own]) & ((before + after)[own] >= LENGTH)  # an earlier document has all of the context
-    return np.where(copy, -before[own], low[own]), np.where(copy, after[own], high[own])
+    return low, high
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,17 +235,15 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if n:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found["anchor"]), pa.array(np.full(n, key)), pa.array(np.full(n, content)), pa.array(found["at"]),
-                 _binary(around[found["at"]])], schema=_CONTEXTS)
+                 pa.array(np.minimum(len(data) - found["at"], AFTER).astype(np.int32)), _binary(around[found["at"]])], schema=_CONTEXTS)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the contexts, which come sorted by anchor."""
+    """Adds their spans to distinct contexts, which come sorted by anchor."""
     def spans(rows: pa.RecordBatch) -> pa.RecordBatch:
-        anchor, doc, content, at = (rows.column(i).to_numpy() for i in range(4))
-        low, high = repeated_spans(anchor, doc, rows.column(4))
-        found = high > low
-        return pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (
-            doc, content, (at + low).astype(np.int32), (at + high).astype(np.int32))], schema=_SPANS)
+        low, high = repeated_spans(rows.column(0).to_numpy(), rows.column(2).to_numpy(), rows.column(1))
+        return pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], schema=_COMPARED)
 
     held, size, enough = [], 0, COMPARED
     for batch in batches:
@@ -264,6 +261,43 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.concat_batches(held))
 
 
+def _compare_strings(contexts: DataFrame) -> DataFrame:
+    """What ``_compare`` returns, for anchors with any number of contexts."""
+    string = F.substring("context", F.lit(BEFORE + 1) - F.col("back"), F.lit(LENGTH))
+    strings = (contexts.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(BEFORE)))).withColumn("string", string)
+               .where(~F.contains("string", F.lit(bytearray([BEYOND])))))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"))
+    back = F.when(F.col("first") > F.col("least"), F.col("back"))
+    return strings.join(least, "string").groupBy("anchor", "context", "first", "last", "n").agg(
+        F.coalesce(-F.max(back), F.lit(0)).alias("low"), F.coalesce(LENGTH - F.min(back), F.lit(0)).alias("high"))
+
+
+def _spans(contexts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id``, ``content``, ``begin`` and ``end`` of what earlier documents hold around each anchor."""
+    distinct = scratch.store(contexts.groupBy("anchor", "context").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")), "distinct")
+    crowded = scratch.store(distinct.groupBy("anchor").count().where(F.col("count") > COMPARED).select("anchor"), "crowded")
+    compared = (distinct.join(F.broadcast(crowded), "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_compare, "anchor long, context binary, first long, last long, n long, low int, high int"))
+    if not crowded.isEmpty():
+        compared = compared.unionByName(_compare_strings(distinct.join(F.broadcast(crowded), "anchor", "left_semi")))
+    # From here on half a SHA-256 stands for a context, which is much longer.
+    digest = F.unhex(F.substring(F.sha2("context", 256), 1, 32)).alias("digest")
+    compared = scratch.store(compared.where("high > low or last > first").select(
+        digest, "first", "low", "high", F.ceil(F.col("n") / COMPARED).cast("int").alias("parts")), "compared")
+
+    often = F.broadcast(compared.where("parts > 1").select("digest", "parts"))
+    part = F.pmod(F.xxhash64("doc_id", "at"), F.coalesce("parts", F.lit(1))).cast("int")
+    rows = (contexts.select("doc_id", "content", "at", "after", digest).join(often, "digest", "left")
+            .withColumn("part", part).drop("parts"))
+    known = compared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    before = F.least("at", F.lit(BEFORE))
+    copy = (F.col("doc_id") > F.col("first")) & (before + F.col("after") >= LENGTH)  # an earlier document has all of the context
+    return rows.join(known, ["digest", "part"]).select(
+        "doc_id", "content", (F.col("at") + F.when(copy, -before).otherwise(F.col("low"))).alias("begin"),
+        (F.col("at") + F.when(copy, F.col("after")).otherwise(F.col("high"))).alias("end")).where("end > begin")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
     out = Rows(schema)
@@ -294,10 +328,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .where("first < last").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "content", "at")).alias("anchors")))
     shared = scratch.store(shared, "shared")
     contexts = (docs.join(shared, "doc_id").select("doc_id", "text", "anchors")
-                .mapInArrow(_cut_contexts, "anchor long, doc_id long, content long, at int, context binary"))
+                .mapInArrow(_cut_contexts, "anchor long, doc_id long, content long, at int, after int, context binary"))
     contexts = scratch.store(contexts, "contexts")  # contexts of a text overlap, so that they take little room in its order
-    spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "doc_id long, content long, begin int, end int")
-    spans = scratch.store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("content", "begin", "end")).alias("spans")), "spans")
+    spans = scratch.store(_spans(contexts, scratch).groupBy("doc_id").agg(F.collect_set(F.struct("content", "begin", "end")).alias("spans")), "spans")
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

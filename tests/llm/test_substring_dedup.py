@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from brasa.llm import substring_dedup
 from brasa.llm.substring_dedup import LENGTH, remove_repeats, sorted_groups
 
 
@@ -45,3 +46,29 @@ def test_bytes_equal_a_full_search(spark, seed):
     got = remove_repeats(docs.repartition(4)).collect()
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(without_repeats(rows))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_contexts_are_compared_once(spark, tmp_path, monkeypatch):
+    compare = substring_dedup._compare
+
+    def counted(batches):
+        for i, batch in enumerate(held := list(batches)):
+            (tmp_path / f"{id(held)}-{i}-{batch.num_rows}").touch()
+        yield from compare(iter(held))
+
+    monkeypatch.setattr(substring_dedup, "_compare", counted)
+    rows = [(key, f"{key}\n{'=' * 80}\n") for key in range(300)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(without_repeats(rows))
+    n = sum(int(f.name.split("-")[-1]) for f in tmp_path.iterdir())
+    assert 0 < n < 300 * 61 / 2  # a line has 61 anchors, most with the same text around them in every document
+
+
+def test_anchors_with_many_contexts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMPARED", 20)
+    rng = random.Random(3)
+    shared = ["".join(rng.choices("abcd ", k=n)) for n in (20, 35, 50, 70)]
+    rows = [(key, "".join(rng.choice(["=" * rng.randint(15, 90), rng.choice(shared), "".join(rng.choices("ab", k=9))]) for _ in range(6)))
+            for key in range(150)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(without_repeats(rows))
