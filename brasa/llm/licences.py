@@ -3,10 +3,17 @@
 Every line, and every paragraph of several lines, is compared with the templates by the
 Dice coefficient over their sets of word pairs.  Two sets can only be alike enough if
 their sizes are close, so each template is joined by the sizes it can match.
+
+Notices among other words, such as those in comment blocks, are found in windows of each template's length,
+cut out of a text's words wherever one of the template's longest word pairs stands.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,20 +50,29 @@ NOTICES = [
 ]
 
 
+def words_of(text: str | Column) -> Column:
+    """The words in lower case, without punctuation."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def word_pairs(text: str | Column) -> Column:
     """The distinct pairs of neighbouring words, in lower case and without punctuation; a single word is its own pair."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = words_of(text)
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
     # The last word has no neighbour, so its pair is the word alone; it counts only if there is no other.
     return F.array_distinct(F.slice(pairs, 1, F.greatest(F.lit(1), F.size(words) - 1)))
 
 
-def passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``passage`` and its number ``at`` for each line and each paragraph of several lines."""
+def _lines_and_blocks() -> Column:
     lines = F.split("text", "\n")
     blocks = F.filter(F.split("text", r"\n\s*\n"), lambda b: F.contains(F.trim(b, F.lit("\n")), F.lit("\n")))
+    return F.concat(lines, blocks)
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``passage`` and its number ``at`` for each line and each paragraph of several lines."""
     return (docs.where(F.col("text").isNotNull())
-            .select("doc_id", F.posexplode(F.concat(lines, blocks)).alias("at", "passage"))
+            .select("doc_id", F.posexplode(_lines_and_blocks()).alias("at", "passage"))
             .where(F.col("passage").rlike(r"[\p{L}\p{N}]")))
 
 
@@ -80,7 +96,46 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = LEAST_DICE)
     return per_passage.select("doc_id", "at", "passage", "best.licence", (-F.col("best.less")).alias("dice"))
 
 
+def find_embedded(docs: DataFrame, notices: DataFrame, least: float = LEAST_DICE) -> DataFrame:
+    """Windows of any text that are like a notice of two words or more, whatever stands around them.
+
+    Returns the columns of ``find_notices``.  ``passage`` holds the window's words, and ``at`` goes on after the text's
+    lines and paragraphs with the number of its first word.  Of windows that overlap, the most alike is kept.
+    """
+    marks = []
+    for r in notices.select("licence", words_of("wording").alias("words"), word_pairs("wording").alias("known")).collect():
+        # A window that shares enough pairs has at least one of any so many.
+        rare = sorted(r.known, key=lambda p: (-len(p), p))[:len(r.known) - ceil(least * len(r.known) - 1e-9) + 1]
+        marks += [(" ".join(p), at, len(r.words), r.licence, r.known)
+                  for at, p in enumerate(zip(r.words, r.words[1:])) if " ".join(p) in rare]
+    pairs = sorted({m[0] for m in marks})
+    before, after = max((m[1] for m in marks), default=0), max((m[2] - m[1] for m in marks), default=0)
+    held = lambda text: reduce(or_, (F.contains(text, F.lit(w)) for w in sorted({max(p.split(), key=len) for p in pairs})), F.lit(False))
+    rows = docs.where(F.exists(F.array(F.lower("text")), held)).select(
+        "doc_id", F.xxhash64("text").alias("content"), F.size(_lines_and_blocks()).alias("n_passages"), words_of("text").alias("words"))
+
+    pair = lambda i: F.concat_ws(" ", F.get("words", i), F.get("words", i + 1))
+    around = lambda i: F.transform(F.sequence(i - before, i + after), lambda k: F.get("words", k))
+    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: pair(i).isin(pairs))
+    cut = rows.select("doc_id", "content", "n_passages", F.explode(F.transform(
+        places, lambda i: F.struct(i.alias("place"), pair(i).alias("pair"), around(i).alias("around")))).alias("cut"))
+    known = docs.sparkSession.createDataFrame(marks, "pair string, mark int, n int, licence string, known array<string>")
+    found = (cut.select("doc_id", "content", "n_passages", "cut.*").join(F.broadcast(known), "pair")
+             .withColumn("passage", F.array_join(F.slice("around", before + 1 - F.col("mark"), F.col("n")), " "))
+             .withColumn("pairs", word_pairs("passage")))
+    dice = 2 * F.size(F.array_intersect("pairs", "known")) / (F.size("pairs") + F.size("known"))
+    alike = found.withColumn("dice", dice).where(F.col("dice") >= least).groupBy("doc_id", "content", "n_passages").agg(
+        F.array_sort(F.collect_set(F.struct((-F.col("dice")).alias("less"), (-F.col("n")).alias("shorter"), "licence",
+                                            F.greatest(F.lit(0), F.col("place") - F.col("mark")).alias("begin"), "passage"))).alias("all"))
+    overlap = lambda a, b: (a["begin"] < b["begin"] - b["shorter"]) & (b["begin"] < a["begin"] - a["shorter"])
+    best = F.aggregate("all", F.slice("all", 1, 0), lambda kept, x: F.when(
+        F.exists(kept, lambda k: overlap(k, x)), kept).otherwise(F.concat(kept, F.array(x))))
+    return alike.select("doc_id", "n_passages", F.explode(best).alias("best")).select(
+        "doc_id", (F.col("n_passages") + F.col("best.begin")).alias("at"), "best.passage", "best.licence", (-F.col("best.less")).alias("dice"))
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All licence notices in the documents."""
+    """All licence notices in the documents: lines and paragraphs of their own, and windows of any text."""
     notices = spark.createDataFrame(NOTICES, "licence string, wording string")
-    return find_notices(documents(spark, data_dir), notices)
+    docs = documents(spark, data_dir)
+    return find_notices(docs, notices).unionByName(find_embedded(docs, notices))

@@ -1,6 +1,6 @@
 import re
 
-from brasa.llm.licences import NOTICES, find_notices
+from brasa.llm.licences import NOTICES, find_notices, licence_notices
 
 # Notices and lines around them are made up for the test.
 TEXTS = [
@@ -33,3 +33,18 @@ def test_notices_equal_a_full_comparison(spark):
     got = find_notices(docs, notices).collect()
     assert {(r.doc_id, r.at, r.licence, round(r.dice, 9)) for r in got} == want and len(want) == 5
     assert find_notices(docs.limit(0), notices).count() == 0
+
+
+def test_notices_among_other_words(spark, tmp_path):
+    gpl = next(w for name, w in NOTICES if w.startswith("This program is free")).split()
+    lines = [" ".join(gpl[i:i + 9]) for i in range(0, len(gpl), 9)]
+    # Made up for the test.
+    rows = [(1, "# Copyright 2024 Example\n#\n# " + "\n# ".join(lines) + "\n#\n# This program comes without any warranty at all, and "
+                "nobody answers for what it does.\n# See the licence for more of that.\nimport os"),
+            (2, "Copyright 2024 Example. Released under the MIT License. All rights reserved."),
+            (3, "It was released under the bridge, and the license was lost."), (4, None), (5, ""), (6, "released"),
+            (7, "Released under the MIT License. " + "Some more words. " * 5 + "Licensed under CC BY 4.0. And so on, and on.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = licence_notices(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(1, "GPL-3.0"), (2, "MIT"), (7, "CC-BY-4.0"), (7, "MIT")]
+    assert all(r.dice == 1 for r in got)
