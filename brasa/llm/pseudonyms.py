@@ -91,6 +91,12 @@ _NUMBERS = re.compile(r"""(?<![\w.])(?:
     (?P<phone>(?:\d{3}[ .-]?\d{3}[ .-]\d{4})) )(?![\w]|\.\d)
     | (?<!\w)(?:\+?1[ .-]?)?(?P<area>\(\d{3}\)[ ]?\d{3}[ .-]\d{4})(?!\w)
     | (?<!\w)\+(?P<country>\d{1,3})(?P<abroad>(?:[ .-]?\d){7,12})(?!\w)""", re.X)
+#: What a run of digit groups can begin with if it isn't valid as a whole, in the order tried.
+_PARTS = [re.compile(rf"(?P<{kind}>{form})(?!\w|\.\d)") for kind, form in (
+    ("iso", r"\d{4}[-/.]\d{2}[-/.]\d{2}"), ("day", r"\d{2}[-/.]\d{2}[-/.]\d{4}"), ("ssn", r"\d{3}-\d{2}-\d{4}"),
+    ("phone", r"\d{3}[ .-]?\d{3}[ .-]\d{4}"), *(("card", rf"\d(?:[ -]?\d){{{n - 1}}}") for n in range(19, 12, -1)),
+    *(("iban", rf"[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]){{{n - 4}}}") for n in range(34, 14, -1)))]
+_GROUP = re.compile(r"\W*\w+")
 _MAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]{0,63})@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 _SECRET = re.compile(r"\b(AKIA)([A-Z0-9]{16})\b|(?i:\b((?:api[_-]?key|token|secret|password|passwd)\s*[=:]\s*[\"']?))([A-Za-z0-9+/_-]{8,})")
 
@@ -132,7 +138,7 @@ class Pseudonyms:
         number = permute(int.from_bytes(bytes(parts)), 1 << 16, 1 << 16, self.key, "ip")
         return ".".join(map(str, number.to_bytes(4)))
 
-    def _number(self, m: re.Match) -> str:
+    def _number(self, m: re.Match) -> str | None:
         kind = m.lastgroup
         value = m[kind]
         if kind == "iban":
@@ -150,10 +156,27 @@ class Pseudonyms:
         else:
             new = self._digits(value, "phone", phone)
         if new is None:
-            return m[0]
+            return None
         self.found += 1
         return m[0].replace(value, new)
 
+    def _numbers(self, text: str) -> str:
+        """Where a match isn't valid, its beginning may be; if not, the search goes on after its first group."""
+        out, done, at = [], 0, 0
+        while m := _NUMBERS.search(text, at):
+            new = self._number(m)
+            if new is None and m.lastgroup in ("card", "iban"):
+                for part in _PARTS:
+                    if (shorter := part.match(text, m.start())) and (new := self._number(shorter)) is not None:
+                        m = shorter
+                        break
+            if new is None:
+                at = _GROUP.match(text, m.start()).end()
+            else:
+                out += [text[done:m.start()], new]
+                done = at = m.end()
+        return "".join([*out, text[done:]])
+
     def _mail(self, m: re.Match) -> str:
         self.found += 1
         name, _, last = m[2].rpartition(".")
@@ -171,7 +194,7 @@ class Pseudonyms:
         if "@" in text:
             text = _MAIL.sub(self._mail, text)
         if _DIGIT.search(text):
-            text = _NUMBERS.sub(self._number, text)
+            text = self._numbers(text)
         return text, self.found
 
 

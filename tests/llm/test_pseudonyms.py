@@ -35,6 +35,18 @@ def test_other_numbers_stay():
         assert Pseudonyms().replace(text) == (text, 0)
 
 
+def test_values_side_by_side():
+    # Made up for the test.
+    for text, private in (("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]), ("4111111111111111 123", ["4111111111111111"]),
+                          ("1980-02-03 2024-05-06", ["1980-02-03", "2024-05-06"]), ("12 4111111111111111", ["4111111111111111"]),
+                          ("415-555-1234 212-555-9876", ["415-555-1234", "212-555-9876"]),
+                          ("GB82 WEST 1234 5698 7654 32 2024", ["GB82 WEST 1234 5698 7654 32"])):
+        want = text
+        for value in private:
+            want = want.replace(value, Pseudonyms().replace(value)[0])
+        assert Pseudonyms().replace(text) == (want, len(private)), text
+
+
 def test_rows(spark):
     docs = spark.createDataFrame([(None, "call 988-555-2485", 1), (1, None, 1), (1, "", 1), (2, "word " * 50_000 + VALUES[0], 1)],
                                  "doc_id long, text string, n_replaced int")
