@@ -153,6 +153,8 @@ class Pseudonyms:
             new = self._digits(value, "ssn", social_number)
         elif kind == "abroad":
             new = self._digits(value, f"phone {m['country']}", lambda _: True)
+        elif kind == "area" and not phone(re.sub(r"\D", "", value)):  # the brackets mark it as a phone number all the same
+            new = self._digits(value, "phone", lambda x: not phone(x))
         else:
             new = self._digits(value, "phone", phone)
         if new is None:

@@ -47,6 +47,14 @@ def test_values_side_by_side():
         assert Pseudonyms().replace(text) == (want, len(private)), text
 
 
+def test_brackets_mark_any_phone_number():
+    # Made up for the test.
+    for text in ("+1 (017) 555-7713", "(911) 555-7713"):
+        new, n = Pseudonyms().replace(text)
+        assert n == 1 and new != text and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+    assert Pseudonyms().replace("017-555-7713") == ("017-555-7713", 0)
+
+
 def test_rows(spark):
     docs = spark.createDataFrame([(None, "call 988-555-2485", 1), (1, None, 1), (1, "", 1), (2, "word " * 50_000 + VALUES[0], 1)],
                                  "doc_id long, text string, n_replaced int")
