@@ -6,11 +6,7 @@ signatures turn that bound into equality: the elements' domain is split into gro
 partitions, so many that in one group at most one partition differs, and each group gives a signature
 for every choice of all its partitions but one.  Similar sets therefore share a signature.
 
-Sets that share one are joined in steps that keep large groups of copies linear.  In a
-signature of many sets each meets the first and the last only.  Each set is linked with the nearest
-that it met, and afterwards only pairs that are still apart are looked at: those met before, and
-then, in blocks, those of large signatures.  Parity sketches, whose distance never exceeds
-that of the sets, sort out pairs before whole sets are compared.
+Sets that share one are compared and grouped by ``set_links``.
 """
 
 from __future__ import annotations
@@ -18,47 +14,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
-from xxhash import xxh3_64_intdigest
 
-from brasa.llm.corpus import Rows, Scratch, documents, texts
-from brasa.llm.graph import components, sendable
-from brasa.llm.quality import window_hashes, word_hashes
+from brasa.llm.corpus import Scratch, documents
+from brasa.llm.graph import sendable
+from brasa.llm.set_links import LEAST_SIZE, SIMILAR, groups_of_similar, most_different
 
+#: Words of a shingle.
 SHINGLE = 5
-#: Least similarity, in percent: 100 * shared elements >= SIMILAR * all elements.
-SIMILAR = 80
 #: Each band's largest size is this times the one before.
 BAND = 1.5
-#: Sets below this size have no similar set but equal ones.
-LEAST_SIZE = 4
-#: Sets of a signature that all meet each other; in larger ones they meet the first and last.
-FEW = 6
-#: Rows of a block in which the sets of large signatures are compared.
-BLOCK = 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary())])
-_SIGNATURES = pa.schema([("signature", pa.int64()), ("node", pa.int64())])
-
-
-def shingles(text: str) -> np.ndarray:
-    """Sorted hashes of the text's distinct shingles, ASCII letters in lower case; a shorter text is one."""
-    words = word_hashes(text.encode("utf-8", "replace").lower())
-    return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else np.zeros(0, np.uint64)
-
-
-def node_of(elements: np.ndarray) -> int:
-    """A set's identity, signed as Spark's long."""
-    return int(np.uint64(xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
-
-
-def most_different(smaller: int, larger: int) -> int:
-    """Elements in which two similar sets of these sizes can differ: (100 - s) / (100 + s) of their sum."""
-    return (100 - SIMILAR) * (smaller + larger) // (100 + SIMILAR)
 
 
 def bands(size: int) -> Iterator[int]:
@@ -102,100 +70,6 @@ def signatures(elements: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
-def sketch(elements: np.ndarray) -> bytes:
-    """Parity of the number of elements at each of a power of two of places, eight times the set's size at least."""
-    size = max(64, 1 << (8 * len(elements) - 1).bit_length())
-    places = np.bincount((elements >> np.uint64(7)).astype(np.int64) & (size - 1), minlength=size)
-    return np.packbits((places & 1).astype(np.uint8), bitorder="little").tobytes()
-
-
-def sketch_distance(a: bytes, b: bytes) -> int:
-    """At most the number of elements in which the sets differ.  The longer sketch is folded to the shorter."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    n = min(len(x), len(y))
-    x, y = (np.bitwise_xor.reduce(v.reshape(-1, n), axis=0) for v in (x, y))
-    return int(np.bitwise_count(x ^ y).sum())
-
-
-def may_be_similar(n_a: int, n_b: int, a: bytes, b: bytes) -> bool:
-    return 100 * min(n_a, n_b) >= SIMILAR * max(n_a, n_b) and sketch_distance(a, b) <= most_different(n_a, n_b)
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = Rows(_SETS)
-    for key, text in texts(batches):
-        elements = shingles(text)
-        mark = sketch(elements) if len(elements) >= LEAST_SIZE else None
-        yield from out.add((key, len(elements), node_of(elements) if len(elements) else None, mark), len(mark or b""))
-    yield from out.flush()
-
-
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = set()  # copies in a task sign once
-    for _, text in texts(batches):
-        elements = shingles(text)
-        if len(elements) < LEAST_SIZE or (node := node_of(elements)) in seen:
-            continue
-        seen.add(node)
-        made = signatures(elements).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(made), pa.array(np.full(len(made), node))], schema=_SIGNATURES)
-
-
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("node", pa.int64()), ("elements", pa.binary())])
-    out = Rows(schema)
-    for _, text in texts(batches):
-        elements = shingles(text)
-        yield from out.add((node_of(elements), elements.tobytes()), elements.nbytes)
-    yield from out.flush()
-
-
-@F.udf(IntegerType())
-def _distance(n_a, n_b, a, b):
-    """Sketch distance of a pair, or null if it can't be similar."""
-    return sketch_distance(a, b) if may_be_similar(n_a, n_b, a, b) else None
-
-
-@F.udf(BooleanType())
-def _similar(a, b):
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    shared = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * shared >= SIMILAR * (len(x) + len(y) - shared)
-
-
-def _folded(marks: list[bytes], words: int) -> np.ndarray:
-    """Sketches as rows of ``words`` 64-bit numbers, the length of the shortest."""
-    return np.array([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, words), axis=0) for m in marks])
-
-
-def _compare_block(nearest: bool):
-    """Pairs of a stray and another set of a block, in different groups, that may be similar; or each stray's nearest only."""
-    def compare(rows: pa.Table) -> pa.Table:
-        node, label, n = (rows[c].to_numpy() for c in ("node", "label", "n"))
-        stray, marks = rows["stray"].to_numpy(), rows["sketch"].to_pylist()
-        words = min(len(m) for m in marks) // 8
-        folded, others, found = _folded(marks, words), np.flatnonzero(~stray), set()
-        for i in np.flatnonzero(stray):
-            distance = np.bitwise_count(folded[others] ^ folded[i]).sum(1)
-            limit = (100 - SIMILAR) * (n[others] + n[i]) // (100 + SIMILAR)
-            at = np.flatnonzero((distance <= limit) & (label[others] != label[i]))
-            for j in others[at[np.argsort(distance[at], kind="stable")]]:
-                if may_be_similar(int(n[i]), int(n[j]), marks[i], marks[j]):
-                    found.add((min(node[i], node[j]), max(node[i], node[j])))
-                    if nearest:
-                        break
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return compare
-
-
-def _links(pairs: DataFrame, elements: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar."""
-    first, second = (elements.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab")
-    return pairs.join(first, "a").join(second, "b").where(_similar("of_a", "of_b")).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -204,89 +78,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     always are.  A text without words (or null) is linked with nothing.  A document without a
     doc_id is linked through its exact copies only.  Other columns are ignored; an empty table gives no rows.
     """
-    scratch = Scratch(docs.sparkSession, "near-dedup")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = scratch.store(docs.mapInArrow(_describe, "doc_id long, n long, node long, sketch binary"), "sets")
-
-    same = Window.partitionBy("signature")
-    shared = (docs.mapInArrow(_sign, "signature long, node long")
-              .select("signature", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-              .where("first < last").distinct())
-    shared = scratch.store(shared, "shared")
-    sketches = (sets.where("sketch is not null").dropDuplicates(["node"]).select("node", "n", "sketch")
-                .join(shared.select("node").distinct(), "node", "left_semi"))
-    sketches = scratch.store(sketches, "sketches")
-    sizes = scratch.store(shared.groupBy("signature").agg(F.count("*").alias("n_nodes")).where("n_nodes > 2"), "sizes")
-
-    few = shared.join(sizes.where(F.col("n_nodes") <= FEW), "signature", "left_semi").select("signature", "node")
-    ends = shared.select("node", F.explode(F.array("first", "last")).alias("other"))
-    met = few.join(few.withColumnRenamed("node", "other"), "signature").select("node", "other").unionAll(ends)
-    met = met.where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    for c in "ab":
-        met = met.join(sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")), c)
-    met = met.where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)").select(
-        "a", "b", _distance("n_a", "n_b", "of_a", "of_b").alias("distance")).where("distance is not null")
-    met = scratch.store(met, "met")
-
-    def whole_sets(pairs: DataFrame, name: str) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        ids = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-        ids = scratch.store(ids.select("doc_id").where("doc_id is not null").distinct(), f"{name}-ids")
-        return scratch.store(docs.join(sendable(ids), "doc_id", "left_semi").mapInArrow(_elements, "node long, elements binary")
-                             .dropDuplicates(["node"]), f"{name}-elements")
-
-    def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        for c in "ab":
-            pairs = pairs.join(groups.select(F.col("node").alias(c), F.col("label").alias(f"group_{c}")), c, "left")
-        return pairs.where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
-
-    elements = whole_sets(met, "met")
-    groups = None
-
-    def link(pairs: DataFrame, elements: DataFrame, name: str) -> None:
-        """Join the groups that those of ``pairs`` connect whose sets are similar."""
-        nonlocal groups
-        found = scratch.store(_links(pairs, elements), f"{name}-links")
-        if groups is not None:
-            if found.isEmpty():
-                return
-            found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("label").alias("b")))
-        groups = scratch.store(components(found, scratch, name), f"{name}-groups")
-
-    either = met.select("a", "b", "distance", F.explode(F.array("a", "b")).alias("node"))
-    link(either.groupBy("node").agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b").distinct(),
-         elements, "nearest")
-    link(still_apart(met, groups), elements, "met")
-
-    # Large signatures whose sets are still apart.  All but the largest group are strays.
-    large = shared.join(sizes.where(F.col("n_nodes") > FEW), "signature").select("signature", "node", "n_nodes")
-    large = scratch.store(large, "large")
-    blocks = lambda c: F.ceil(F.col(c) / F.lit(BLOCK)).cast("int")
-    block_of = lambda c: F.pmod(F.xxhash64("node"), blocks(c)).cast("int")
-    every = lambda c: F.explode(F.sequence(F.lit(0), blocks(c) - 1))
-    columns = ["signature", "node", "label", "n", "sketch"]
-    for name, nearest in (("strays", True), ("rest", False)):
-        placed = large.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        top = (placed.groupBy("signature", "label").count().groupBy("signature")
-               .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
-        apart = placed.join(top, "signature").withColumn("n_strays", F.col("n_nodes") - F.col("top.count"))
-        apart = scratch.store(apart.withColumn("top", F.col("top.label")), f"{name}-apart")
-        if apart.isEmpty():  # the sets of every large signature are in one group already
-            break
-        apart = apart.join(sketches, "node")
-        strays = apart.where("label <> top").select(*columns, F.lit(True).alias("stray"), block_of("n_strays").alias("i"),
-                                                    every("n_nodes").alias("j"))
-        others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
-        pairs = strays.unionByName(others).groupBy("signature", "i", "j").applyInArrow(_compare_block(nearest), "a long, b long")
-        pairs = scratch.store(pairs.distinct(), name)
-        if pairs.isEmpty():  # no stray has a set near it
-            break
-        link(pairs, whole_sets(pairs, name), f"{name}-all")
-
-    found = sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
-    least = found.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return found.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return groups_of_similar(docs, SHINGLE, signatures, "near-dedup")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

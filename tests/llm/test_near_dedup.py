@@ -1,11 +1,13 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
 from brasa.llm.corpus import Scratch
 from brasa.llm.graph import components
-from brasa.llm.near_dedup import most_different, near_duplicates, one_of_each_group, shingles, signatures, sketch, sketch_distance
+from brasa.llm.near_dedup import near_duplicates, one_of_each_group, signatures
+from brasa.llm.set_links import most_different, sketch, sketch_distance
 
 
 def similar(a, b):
@@ -27,8 +29,18 @@ def test_similar_sets_share_a_signature():
             assert len(np.intersect1d(signatures(a), signatures(b))), (len(a), differ)
 
 
-def groups_of(rows):
-    sets, group = [shingles(t or "") for _, t in rows], list(range(len(rows)))
+def shingles(text, size):
+    """Distinct windows of words as plain strings."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    return {" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+
+def alike(a, b):
+    return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
+
+
+def groups_of(rows, size=5):
+    sets, group = [shingles(t or "", size) for _, t in rows], list(range(len(rows)))
 
     def top(i):
         while group[i] != i:
@@ -37,7 +49,7 @@ def groups_of(rows):
 
     for i in range(len(rows)):
         for j in range(i):
-            if len(sets[i]) and len(sets[j]) and similar(sets[i], sets[j]):
+            if alike(sets[i], sets[j]):
                 group[top(i)] = top(j)
     least = {}
     for i, (key, _) in enumerate(rows):
