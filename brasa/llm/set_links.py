@@ -56,8 +56,8 @@ def most_different(smaller: int, larger: int) -> int:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Parity of the number of elements at each of a power of two of places, one to two for each element."""
-    size = max(64, 1 << (len(elements) - 1).bit_length())
+    """Parity of the number of elements at each of a power of two of places, four to eight for each element."""
+    size = max(64, 1 << (4 * len(elements) - 1).bit_length())
     places = np.bincount((elements >> np.uint64(7)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((places & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -142,7 +142,7 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _folded(marks: list[bytes], words: int) -> np.ndarray:
-    """Sketches as rows of ``words`` 64-bit numbers, the length of the shortest."""
+    """Sketches folded to rows of ``words`` 64-bit numbers."""
     return np.array([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, words), axis=0) for m in marks])
 
 
@@ -151,7 +151,7 @@ def _compare_block(nearest: bool):
     def compare(rows: pa.Table) -> pa.Table:
         node, label, n = (rows[c].to_numpy() for c in ("node", "label", "n"))
         stray, marks = rows["stray"].to_numpy(), rows["sketch"].to_pylist()
-        words = min(len(m) for m in marks) // 8
+        words = max(1, min(len(m) for m in marks) // 32)  # a quarter of the shortest is enough to sort out most
         folded, others, found = _folded(marks, words), np.flatnonzero(~stray), set()
         for i in np.flatnonzero(stray):
             distance = np.bitwise_count(folded[others] ^ folded[i]).sum(1)
