@@ -21,7 +21,7 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 def version_struct(columns: list[str], key: str = "fire_id", order: list[str] | None = None) -> Column:
     """All columns but ``key``, so arranged that the greatest struct is the current version; NULL is lowest."""
-    order = VERSION_ORDER if order is None else order
+    order = [c for c in VERSION_ORDER if c in columns] if order is None else order
     return F.struct(*order, *[c for c in columns if c != key and c not in order])
 
 
@@ -58,11 +58,6 @@ def null_profile(df: DataFrame) -> DataFrame:
                     (F.lit(100.0) * F.col("n_null") / F.col("_rows")).alias("pct_null")))
 
 
-def select_available(df: DataFrame, wanted: list[str]) -> DataFrame:
-    """Project the wanted columns that are present, in the wanted order."""
-    return df.select(*[c for c in wanted if c in df.columns])
-
-
 def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows with no null in any of ``columns``."""
     return df.dropna(subset=[c for c in columns if c in df.columns])

@@ -17,14 +17,13 @@ from brasa.functions.dates import ISO_DATETIME_PATTERN, parse_iso_date, parse_ut
 from brasa.operators.cleaning import drop_duplicate_rows, null_profile
 from brasa.operators.encoding import apply_dictionary, fit_dictionary
 from brasa.operators.imputation import apply_fill_values, fill_values_dict, fit_fill_values
+from brasa.operators.risk import frp_cuts, label_by_frp
 from brasa.operators.scaling import apply_ranges, fit_ranges, ranges_dict
-from brasa.operators.stats import APPROX_ACCURACY
 from brasa.sources.detections import read_partner_raw
 from brasa.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
-RISK_CUTS = [0.33, 0.66]
 PARTNER_ENCODED = ["estacao", "nivel_risco", "daynight", "satellite"]
 PARTNER_SCALED = ["frp", "confidence", "latitude", "longitude"]
 
@@ -42,22 +41,6 @@ def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_fill_values(rows, fill_values_dict(fills), ["confidence"])
 
 
-def frp_cuts(rows: DataFrame, approx: bool = False) -> tuple[float | None, float | None]:
-    """The 0.33 and 0.66 quantiles of frp, exact or sketch-based."""
-    x = F.col("frp").cast("double")
-    q = (F.percentile_approx(x, RISK_CUTS, APPROX_ACCURACY) if approx
-         else F.percentile(x, F.array(*[F.lit(v) for v in RISK_CUTS])))
-    r = rows.agg(q.alias("q")).first()["q"]
-    return (None, None) if r is None else (r[0], r[1])
-
-
-def label_by_frp(rows: DataFrame, cuts: tuple[float | None, float | None]) -> DataFrame:
-    lo, hi = cuts
-    return rows.withColumn("cut_low", F.lit(lo).cast("double")) \
-        .withColumn("cut_high", F.lit(hi).cast("double")) \
-        .withColumn("nivel_risco", fx.risk_by_cuts(F.col("frp"), F.col("cut_low"), F.col("cut_high")))
-
-
 def risk_by_frp_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner rows labelled by frp against its exact 0.33 and 0.66 quantiles."""
     rows = _filled(spark, data_dir)
@@ -74,7 +57,12 @@ def approx_risk_by_frp_quantile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prepare_partner_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation of the partner feed; writes and returns the clean partner table."""
-    ws = Workspace(spark, data_dir, "partner_detections", renew=True)
+    return clean_partner(spark, data_dir, renew=True)
+
+
+def clean_partner(spark: SparkSession, data_dir: str, renew: bool = False) -> DataFrame:
+    """The clean partner table, prepared if it is missing or with ``renew``."""
+    ws = Workspace(spark, data_dir, "partner_detections", renew)
 
     def build() -> DataFrame:
         raw = read_partner_raw(spark, ws.input("partner_detections"))

@@ -24,7 +24,9 @@ from brasa.functions.dates import parse_iso_date
 from brasa.operators.cleaning import current_versions, drop_duplicate_rows, null_profile
 from brasa.operators.encoding import ENCODED_COLUMNS, apply_dictionary, fit_dictionary
 from brasa.operators.imputation import apply_fill_values, fill_values_dict, fit_fill_values
+from brasa.operators.risk import frp_cuts, label_by_frp
 from brasa.operators.scaling import SCALED_COLUMNS, apply_ranges, fit_ranges, ranges_dict
+from brasa.sources.delimited import read_csv_deliveries
 from brasa.sources.detections import read_raw_detections
 from brasa.sources.store import Workspace
 
@@ -59,8 +61,15 @@ def add_risk(df: DataFrame) -> DataFrame:
     return df.withColumn("nivel_risco", fx.risk_by_brightness(F.col("brightness")))
 
 
-def derive_features(imputed: DataFrame) -> DataFrame:
-    """Imputed rows plus the calendar, time-of-day and risk columns."""
+#: Steps of the preparation and the column each one needs; risk comes from frp where brightness is absent.
+STEPS = {"calendar features": "acq_date", "time of day": "acq_time", "risk by brightness": "brightness"}
+
+
+def derive_features(imputed: DataFrame, cuts: tuple[float | None, float | None] = (None, None)) -> DataFrame:
+    """Imputed rows plus the calendar, time-of-day and risk columns.
+
+    Steps whose column was never delivered are skipped.  Without brightness, the risk level comes from frp and its ``cuts``.
+    """
     out = imputed
     if "acq_date" in out.columns:
         out = add_date_features(out)
@@ -68,6 +77,8 @@ def derive_features(imputed: DataFrame) -> DataFrame:
         out = add_time_features(out)
     if "brightness" in out.columns:
         out = add_risk(out)
+    elif "frp" in out.columns:
+        out = label_by_frp(out, cuts).drop("cut_low", "cut_high")
     return out
 
 
@@ -103,8 +114,16 @@ class DetectionStore:
     def imputed(self) -> DataFrame:
         return apply_fill_values(self.current(), fill_values_dict(self.fills()), WIDENED_COLUMNS)
 
+    def cuts(self) -> tuple[float | None, float | None]:
+        """The frp at which medium and high risk begin, fitted if there is no brightness."""
+        imputed = self.imputed()
+        if "brightness" in imputed.columns or "frp" not in imputed.columns:
+            return None, None
+        build = lambda: self.spark.createDataFrame([frp_cuts(imputed)], "cut_low double, cut_high double")
+        return tuple(self.ws.ensure(self._p("risk_cuts"), build).first())
+
     def featured(self) -> DataFrame:
-        return derive_features(self.imputed())
+        return derive_features(self.imputed(), self.cuts())
 
     def dictionary(self) -> DataFrame:
         return self.ws.ensure(self._p("encoding_dictionary"),
@@ -115,13 +134,13 @@ class DetectionStore:
                               lambda: fit_ranges(self.imputed()))
 
     def clean(self) -> DataFrame:
-        return self.ws.ensure(self._p("clean_detections"), self._build_clean)
+        return self.ws.ensure(self._p("prepare_clean_detections"), self._build_clean)
 
     def report(self) -> DataFrame:
         return self.ws.ensure(self._p("preparation_report"), self._build_report)
 
     def _build_clean(self) -> DataFrame:
-        return apply_stored(self.current(), self.fills(), self.dictionary(), self.ranges())
+        return apply_stored(self.current(), self.fills(), self.dictionary(), self.ranges(), self.cuts())
 
     def _build_report(self) -> DataFrame:
         raw = self.raw()
@@ -134,18 +153,22 @@ class DetectionStore:
         rows = [("rows_read", n_raw), ("repeats_removed", n_raw - n_distinct),
                 ("current_versions", n_current)]
         rows += [(f"nulls.{c}", int(n)) for c, n in nulls.items()]
+        skipped = [step for step, column in STEPS.items() if column not in raw.columns]
+        if skipped:
+            log.info("steps skipped for want of their column: %s", ", ".join(skipped))
+        rows += [(f"skipped.{step}", 1) for step in skipped]
         return self.spark.createDataFrame(rows, "item string, value bigint")
 
 
 def apply_stored(rows: DataFrame, fills: DataFrame, dictionary: DataFrame,
-                 ranges: DataFrame) -> DataFrame:
+                 ranges: DataFrame, cuts: tuple[float | None, float | None] = (None, None)) -> DataFrame:
     """Prepare current-version rows with stored fits: fill, derive, encode, scale.
 
     Nothing is refitted: a value missing from the stored dictionary gets code
     -1, and scaled values may fall outside 0 to 1.
     """
     imputed = apply_fill_values(rows, fill_values_dict(fills), WIDENED_COLUMNS)
-    featured = derive_features(imputed)
+    featured = derive_features(imputed, cuts)
     encoded = apply_dictionary(featured, dictionary)
     clean = apply_ranges(encoded, ranges_dict(ranges))
     ordered = [c for c in featured.columns if c not in DERIVED_COLUMNS]
@@ -153,9 +176,19 @@ def apply_stored(rows: DataFrame, fills: DataFrame, dictionary: DataFrame,
     return clean.select(*ordered)
 
 
-def prepare_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole preparation stage, replacing what an earlier run stored, and return the clean table."""
-    store = DetectionStore(spark, data_dir, renew=True)
+def prepare_detections(spark: SparkSession, data_dir: str, raw: DataFrame | None = None, prefix: str = "") -> DataFrame:
+    """Run the whole preparation stage, replacing what an earlier run stored, and return the clean table.
+
+    ``raw`` takes the place of the folder's detections; it may lack columns.  Its tables then need a ``prefix`` of their own.
+    """
+    store = DetectionStore(spark, data_dir, raw=raw, prefix=prefix, renew=True)
+    store.report()
+    return store.clean()
+
+
+def prepare_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole preparation stage over a folder of headed CSV files."""
+    store = DetectionStore(spark, folder, "", raw=read_csv_deliveries(spark, folder), renew=True)
     store.report()
     return store.clean()
 
@@ -163,8 +196,10 @@ def prepare_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def read_raw_detections_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw detections with the declared schema, tokens and NaN read as NULL."""
-    return DetectionStore(spark, data_dir).raw()
+    """Raw detections with the declared schema, tokens and NaN read as NULL; their number is logged."""
+    raw = DetectionStore(spark, data_dir).raw()
+    log.info("rows read %d", raw.count())
+    return raw
 
 
 def distinct_detections(spark: SparkSession, data_dir: str) -> DataFrame:

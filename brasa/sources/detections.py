@@ -38,13 +38,14 @@ def _clean_column(name: str, dtype: T.DataType) -> Column:
     return col.alias(name)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, add_absent: bool = True) -> DataFrame:
     """Project ``df`` onto ``schema``: declared order and types, tokens and NaN as NULL.
 
-    A column of the schema that the input lacks is added as a typed NULL, so
-    optional columns of a delivery do not break later steps.
+    A column of the schema that the input lacks is added as a typed NULL, or left
+    out without ``add_absent``, so that later steps can tell that it was never delivered.
     """
     present = set(df.columns)
+    schema = schema if add_absent else T.StructType([f for f in schema.fields if f.name in present])
     cols = []
     for field in schema.fields:
         if field.name in present:

@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """Stored tables and models made from one table of an input folder.
+    """Stored tables and models made from one table of an input folder, or from the whole folder if ``source`` is empty.
 
     With ``renew``, ``ensure`` builds each table anew, once, whatever is stored.
     """
@@ -87,7 +87,7 @@ class Workspace:
                                    F.max(F.unix_micros("modificationTime"))).first()))
 
     def input(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        return f"{self.data_dir}/{table}.parquet" if table else self.data_dir
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"

@@ -13,7 +13,7 @@ from brasa.operators.encoding import apply_dictionary, fit_dictionary
 from brasa.operators.imputation import apply_fill_values, fill_values_dict, fit_fill_values
 from brasa.operators.scaling import apply_ranges, fit_ranges, ranges_dict
 from brasa.operators.sampling import stratified_quotas
-from brasa.plans.partner import frp_cuts
+from brasa.operators.risk import frp_cuts
 
 
 def test_duplicate_rows_treat_null_as_equal(spark):
