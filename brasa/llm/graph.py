@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasa.llm.corpus import Scratch
+from brasa.operators.components import components as connected
 
 #: Key tables up to this many rows are sent to every task; larger ones are joined by a shuffle.
 MOST_SENT = 2_000_000
@@ -16,31 +17,6 @@ def sendable(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that is tied to a smaller one is tied to that alone."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("tied")),
-                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("tied")))).alias("end")).select("end.*")
-    ties = ends.groupBy("node").agg(F.sum("tied").alias("n_tied"), F.count("*").alias("n_edges"))
-    return ties.where("n_tied > 0 and n_edges > 1").isEmpty()
-
-
 def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``node`` and ``label``, the least node it is connected with, for every node of ``edges`` (``a``, ``b``).
-
-    Large-star and small-star steps take turns: each node's larger, then smaller neighbours
-    are tied to the least one around it, until only stars are left.  The number of turns
-    grows with the logarithm of the longest path.
-    """
-    edges = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    edges, turn = scratch.store(edges, f"{name}-0"), 0
-    while not _are_stars(edges):
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").unionAll(
-            least.select("u", "m")).distinct()
-        turn += 1
-        edges = scratch.store(small, f"{name}-{turn}")
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).unionAll(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("label"))).distinct()
+    """``node`` and ``label``, the least node it is connected with, for every node of ``edges`` (``a``, ``b``)."""
+    return connected(edges, lambda df, step: scratch.store(df, f"{name}-{step}"))
