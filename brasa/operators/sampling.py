@@ -11,19 +11,20 @@ in a single task.  The helpers here avoid both:
   prefix buckets below the cut are taken as they are, and only the rows of
   the one bucket that straddles the cut are ranked.  Buckets are sized from
   the row count, so no task ever sorts more than about a million rows.
-* Exact positions in the order of a key (for stride samples) use range
-  buckets from approximate quantiles, a running count of earlier buckets and
-  a row number within each bucket.
+* Exact positions in the order of a key (for stride samples) come from sorted
+  range partitions and running counts, see ``positions``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brasa.operators.positions import in_order, running
+
 DEFAULT_SEED = 42
 ROWS_PER_BUCKET = 1_000_000
 # Largest per-bucket count table shipped whole to every task.
@@ -129,35 +130,15 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
         .drop("_taken")
 
 
-def ordered_positions(df: DataFrame, key: str, position: str = "position",
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add the 0-based position of each row in ascending ``key`` order (key unique).
+def ordered_positions(df: DataFrame, key: str, store: Callable[[DataFrame], DataFrame], position: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in ascending order of ``key`` (unique, no nulls).
 
-    Rows are put in range buckets cut at approximate quantiles of the key;
-    a running count of earlier buckets plus a row number inside the bucket
-    gives the exact position without a window over the whole table.
+    ``store`` writes the sorted rows and returns the stored copy; see ``positions.in_order``.
     """
-    n = df.count()
-    buckets = max(1, min(100_000, math.ceil(n / rows_per_bucket)))
-    keyed = df.withColumn("_kd", F.col(key).cast("double"))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = keyed.agg(F.percentile_approx("_kd", probs, 10_000).alias("c")).first()["c"]
-        splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-        keyed = Bucketizer(splits=splits, inputCol="_kd", outputCol="_rb").transform(keyed)
-    else:
-        keyed = keyed.withColumn("_rb", F.lit(0.0))
-    counts = keyed.groupBy("_rb").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rb", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    wr = Window.partitionBy("_rb").orderBy(key)
-    out = keyed.join(F.broadcast(offsets), "_rb") \
-        .withColumn(position, (F.col("_off") + F.row_number().over(wr) - 1).cast("bigint"))
-    return out.drop("_kd", "_rb", "_off")
-
-
-def stride_rows(df: DataFrame, key: str, step: int = 50,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    rows = running(in_order(df, [key], store), [], {position: F.lit(1).cast("bigint")})
+    return rows.withColumn(position, F.col(position) - 1).drop("at", "part")
+
+
+def stride_rows(df: DataFrame, key: str, store: Callable[[DataFrame], DataFrame], step: int = 50) -> DataFrame:
     """Rows at positions 0, step, 2*step, ... in ascending ``key`` order, with ``position``."""
-    return ordered_positions(df, key, rows_per_bucket=rows_per_bucket) \
-        .where(F.col("position") % step == 0)
+    return ordered_positions(df, key, store).where(F.col("position") % step == 0)

@@ -117,8 +117,9 @@ def brightness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stride_sample_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 50th non-null brightness in ascending fire_id order, from the first."""
-    c = _clean(spark, data_dir).where(F.col("brightness").isNotNull()).select("fire_id", "brightness")
-    return stride_rows(c, "fire_id", 50).select("position", "fire_id", "brightness")
+    det = DetectionStore(spark, data_dir)
+    c = det.clean().where(F.col("brightness").isNotNull()).select("fire_id", "brightness")
+    return stride_rows(c, "fire_id", lambda df: det.ws.write(df, "brightness_in_order"), 50).select("position", "fire_id", "brightness")
 
 
 def brightness_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:

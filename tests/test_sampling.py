@@ -41,8 +41,13 @@ def test_stratified_split_matches_brute_force(spark):
     assert got == want
 
 
-def test_ordered_positions_are_exact(spark):
+def test_ordered_positions_are_exact(spark, tmp_path):
     keys = [k * 7919 % 10007 for k in range(2000)]
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
-    got = {r["k"]: r["position"] for r in ordered_positions(df, "k", rows_per_bucket=100).collect()}
+
+    def store(rows):
+        rows.write.parquet(str(tmp_path / "sorted"))
+        return spark.read.parquet(str(tmp_path / "sorted"))
+
+    got = {r["k"]: r["position"] for r in ordered_positions(df, "k", store).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
