@@ -24,6 +24,8 @@ from brasa.llm.corpus import Rows, documents, texts
 from brasa.llm.tokens import encoder, tokenizer_file
 
 WINDOW = 1024
+#: Pieces of words whose ids a worker keeps, so that it fits beside other stages' workers.
+PIECES_KEPT = 150_000
 END_ID = 0
 #: Open windows a task keeps at most before it fills them up from each other.
 MOST_OPEN = 8192
@@ -113,7 +115,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, encode = SumOfSquares(window), encoder(tokenizer).encode
+        windows, encode = SumOfSquares(window), encoder(tokenizer, PIECES_KEPT).encode
         out, sequence = Rows(_PACKED), TaskContext.get().partitionId() << 40
 
         def written(done: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:

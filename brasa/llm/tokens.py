@@ -31,9 +31,15 @@ class _Pieces(dict):
     def __init__(self, tokenizer, most: int):
         self.tokenizer, self.most = tokenizer, most
 
+    def encoded(self, piece: str) -> bytes:
+        """The piece's ids, without keeping them."""
+        found = self.get(piece)
+        if found is None:
+            found = b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
+        return found
+
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        value = b"".join([i.to_bytes(4, "little") for i in ids])
+        value = self.encoded(piece)
         if len(self) < self.most:
             self[piece] = value
         return value
@@ -48,9 +54,12 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Ragged
-        value = self.pieces_of(" " + chunk)
-        if len(self) < self.most:
-            self[chunk] = value
+        if len(self) >= self.most:
+            return self.pieces_of(" " + chunk)
+        pieces = PIECE.findall(" " + chunk)
+        # Most are one piece, which is kept here alone.
+        value = self.pieces.encoded(pieces[0]) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
+        self[chunk] = value
         return value
 
     def pieces_of(self, text: str) -> bytes:
@@ -83,9 +92,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder a worker process and tokenizer file, kept between tasks."""
-    return Encoder(path)
+def encoder(path: str, most_pieces: int = 1_000_000) -> Encoder:
+    """One encoder a worker process and tokenizer file, kept between tasks.
+
+    With 150,000 pieces a worker needs about 110 MB instead of 260, and a fifth more time.
+    """
+    return Encoder(path, most_pieces)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
