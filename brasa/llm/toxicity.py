@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from brasa.llm.corpus import SLICE, Scratch, documents, texts
 from brasa.llm.labelled import labelled_sample
@@ -91,27 +91,25 @@ def text_features(text: str, kinds: _Kinds) -> list[float]:
 def learn_lexicon(rows: DataFrame) -> frozenset[str]:
     """Entries typical of toxic texts among ``doc_id``, ``text`` and ``label``.
 
-    Texts that share their least word hash are mostly copies of each other and count once.
+    Texts of the same words, in whatever order and number, are copies and count once.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for (_, text), label in zip(texts(iter([batch])), batch.column(2).to_pylist()):
+            sets, found = [], []
+            for _, text in texts(iter([batch])):
                 words = {w.strip(EDGE) for w in text.lower().split()} - {""}
-                least = min(map(xxh64_intdigest, words), default=0)
-                found[least, label] = {x for w in words for x in entries(w)}
-            of = {k: Counter() for k in (0.0, 1.0)}
-            for (_, label), held in found.items():
-                of[float(label > 0)].update(held)
-            names = list(of[0.0].keys() | of[1.0].keys())
-            yield pa.RecordBatch.from_pydict({"entry": names, "toxic": [of[1.0][x] for x in names],
-                                              "other": [of[0.0][x] for x in names]})
-
-    sizes = {r.label > 0: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+                sets.append(sha256("\n".join(sorted(words)).encode("utf-8", "replace")).digest())
+                found.append(list({x for w in words for x in entries(w)}))
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), pc.greater(batch.column(2), 0),
+                                              pa.array(found, pa.list_(pa.string()))], names=["words", "toxic", "entries"])
+
+    found = rows.select("doc_id", "text", "label").mapInArrow(read, "words binary, toxic boolean, entries array<string>")
+    found = Scratch(rows.sparkSession, "toxicity").store(found.dropDuplicates(["words", "toxic"]), "words")
+    sizes = {r.toxic: r.n for r in found.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     ratio = (F.col("toxic") / F.lit(sizes.get(True, 0) + 1.0)) / ((F.col("other") + 0.5) / F.lit(sizes.get(False, 0) + 1.0))
-    counted = rows.select("doc_id", "text", "label").mapInArrow(count, "entry string, toxic long, other long")
-    best = (counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-            .where((F.col("toxic") >= LEAST_DOCS) & (ratio >= LEAST_RATIO))
+    counted = found.select("toxic", F.explode("entries").alias("entry")).groupBy("entry").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
+    best = (counted.where((F.col("toxic") >= LEAST_DOCS) & (ratio >= LEAST_RATIO))
             .orderBy(F.desc("toxic"), "entry").limit(LEXICON_SIZE))
     return frozenset(r.entry for r in best.collect())
 

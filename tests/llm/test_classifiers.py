@@ -56,3 +56,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert len(got) == 203 and all(0 <= r.score <= 1 for r in got)
     assert sum((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in got if r.doc_id and r.doc_id >= 700) >= 196
     assert toxicity.train(table.limit(0)).score(seen).where("score = 0").count() == 203
+
+
+def test_lexicon_is_the_same_for_any_batch(spark):
+    """Made-up words stand for insults.  Texts that share one word, but are no copies, all count."""
+    rows = [(i, f"aaa zorgon w{i} you" if i % 3 == 0 else f"aaa calm w{i} text", float(i % 3 == 0)) for i in range(240)]
+    table = spark.createDataFrame(rows + [(999, "copied qwerton", 1.0)] * 9, "doc_id long, text string, label double")
+    key, found = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(key)
+    try:
+        for size, parts in (("10000", 1), ("7", 3)):
+            spark.conf.set(key, size)
+            found.append(toxicity.learn_lexicon(table.repartition(parts)))
+    finally:
+        spark.conf.set(key, before)
+    assert found[0] == found[1] and "=zorgon" in found[0] and "=qwerton" not in found[0]
