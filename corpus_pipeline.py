@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     ship_package(spark)
     model = train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("_quality", judge("text", model)).where("_quality.kept").select(*docs.columns)
+    return docs.where(judge("text", model)["kept"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
