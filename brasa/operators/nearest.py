@@ -55,3 +55,20 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, same: list[
         "distance_km", distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))).where(F.col("distance_km") <= km)
     best = met.groupBy(*place).agg(F.min(F.struct("distance_km", key)).alias("best"))
     return best.select(*place, f"best.{key}", "best.distance_km")
+
+
+def with_reach(points: DataFrame, sites: DataFrame, km: float) -> DataFrame:
+    """``points`` with ``reached_by``, the ``latitude`` and ``longitude`` of all ``sites`` within ``km``; null where there is none.
+
+    ``sites`` are few enough to send to every task, such as the corners of a map grid; ``points`` are not shuffled.
+    """
+    height = math.degrees(km / EARTH_KM) * _SPARE
+    own = F.floor(F.col("latitude") / height)
+    near = sites.select("latitude", "longitude").distinct().withColumn("_band", F.explode(F.array(own - 1, own, own + 1)))
+    n = _cells_around(F.col("_band"), height)
+    around = F.array_distinct(F.array(*[F.pmod(_cell(F.col("longitude"), n) + step, n) for step in (-1, 0, 1)]))
+    near = near.withColumn("_cell", F.explode(around)).groupBy("_band", "_cell").agg(F.sort_array(F.collect_list(F.struct("latitude", "longitude"))).alias("_near"))
+    placed = points.withColumn("_band", own).withColumn("_cell", _cell(F.col("longitude"), _cells_around(own, height)))
+    close = F.filter("_near", lambda s: distance_km(F.col("latitude"), F.col("longitude"), s.latitude, s.longitude) <= km)
+    return (placed.join(F.broadcast(near), ["_band", "_cell"], "left").withColumn("reached_by", F.when(F.size(close) > 0, close))
+            .drop("_band", "_cell", "_near"))
