@@ -8,8 +8,10 @@ different, and without the key none can be traced back.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import hashlib
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -21,7 +23,11 @@ from pyspark.sql import functions as F
 
 from brasa.llm.corpus import SLICE, documents
 
-#: Used where none is given, for repeatable trials.  Give a secret one to keep values private.
+log = logging.getLogger(__name__)
+
+#: Session setting that holds the secret key.
+KEY_CONF = "spark.brasa.pseudonyms.key"
+#: Used where none is given, for repeatable trials.  Anyone can trace values back that it replaced.
 TRIAL_KEY = b"not a secret"
 ROUNDS = 10
 
@@ -79,26 +85,33 @@ def social_number(digits: str) -> bool:
 
 
 _FIRST, _LAST = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
-_ORDERS = {"iso": "%Y{}%m{}%d", "day": "%d{}%m{}%Y", "month": "%m{}%d{}%Y"}
+#: Forms of each kind of date, in the order tried; {} are the signs between the parts.
+_FORMS = {"iso": ["%Y{}%m{}%d"], "day": ["%d{}%m{}%Y", "%m{}%d{}%Y"], "named": ["%d{}%B{}%Y", "%d{}%b{}%Y", "%B{}%d{}%Y", "%b{}%d{}%Y"]}
+_MONTH = "(?:" + "|".join([*calendar.month_name[1:], *calendar.month_abbr[1:]]) + ")"
+#: Calling codes of one and two digits; all others have three.
+_COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 #: In the order tried; (?<!...) and (?!...) keep them from matching inside longer numbers.
-_NUMBERS = re.compile(r"""(?<![\w.])(?:
-    (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?) |
-    (?P<card>\d(?:[ -]?\d){12,18}) |
-    (?P<iso>\d{4}[-/.]\d{2}[-/.]\d{2}) | (?P<day>\d{2}[-/.]\d{2}[-/.]\d{4}) |
-    (?P<ip>\d{1,3}(?:\.\d{1,3}){3}) |
-    (?P<ssn>\d{3}-\d{2}-\d{4}) |
-    (?P<phone>(?:\d{3}[ .-]?\d{3}[ .-]\d{4})) )(?![\w]|\.\d)
-    | (?<!\w)(?:\+?1[ .-]?)?(?P<area>\(\d{3}\)[ ]?\d{3}[ .-]\d{4})(?!\w)
-    | (?<!\w)\+(?P<country>\d{1,3})(?P<abroad>(?:[ .-]?\d){7,12})(?!\w)""", re.X)
+_NUMBERS = re.compile(rf"""(?<![\w.])(?:
+    (?P<iban>[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?) |
+    (?P<card>\d(?:[ -]?\d){{12,18}}) |
+    (?P<iso>\d{{4}}[-/.]\d{{2}}[-/.]\d{{2}}) | (?P<day>\d{{1,2}}[-/.]\d{{1,2}}[-/.]\d{{4}}) |
+    (?P<named>\d{{1,2}}[ ]{_MONTH}[ ]\d{{4}} | {_MONTH}[ ]\d{{1,2}},?[ ]\d{{4}}) |
+    (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}}) |
+    (?P<ssn>\d{{3}}-\d{{2}}-\d{{4}}) |
+    (?P<phone>(?:\d{{3}}[ .-]?\d{{3}}[ .-]\d{{4}})) )(?:(?!\w|\.\d)|(?=T\d\d:))
+    | (?<!\w)(?:\+?1[ .-]?)?(?P<area>\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}})(?!\w)
+    | (?<!\w)\+1[ .-]?(?P<american>\d{{3}}[ .-]?\d{{3}}[ .-]?\d{{4}})(?!\w)
+    | (?<!\w)\+(?P<country>{_COUNTRY})(?P<abroad>(?:[ .-]?\d){{7,12}})(?!\w)""", re.X)
 #: What a run of digit groups can begin with if it isn't valid as a whole, in the order tried.
 _PARTS = [re.compile(rf"(?P<{kind}>{form})(?!\w|\.\d)") for kind, form in (
-    ("iso", r"\d{4}[-/.]\d{2}[-/.]\d{2}"), ("day", r"\d{2}[-/.]\d{2}[-/.]\d{4}"), ("ssn", r"\d{3}-\d{2}-\d{4}"),
+    ("iso", r"\d{4}[-/.]\d{2}[-/.]\d{2}"), ("day", r"\d{1,2}[-/.]\d{1,2}[-/.]\d{4}"), ("ssn", r"\d{3}-\d{2}-\d{4}"),
     ("phone", r"\d{3}[ .-]?\d{3}[ .-]\d{4}"), *(("card", rf"\d(?:[ -]?\d){{{n - 1}}}") for n in range(19, 12, -1)),
     *(("iban", rf"[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]){{{n - 4}}}") for n in range(34, 14, -1)))]
 _GROUP = re.compile(r"\W*\w+")
 _MAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]{0,63})@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
-_SECRET = re.compile(r"\b(AKIA)([A-Z0-9]{16})\b|(?i:\b((?:api[_-]?key|token|secret|password|passwd)\s*[=:]\s*[\"']?))([A-Za-z0-9+/_-]{8,})")
+_SECRET = re.compile(r"\b(AKIA)([A-Z0-9]{16})\b|(?i:\b((?:api[_-]?key|token|secret|password|passwd)\s*[=:]\s*[\"']?))"
+                     r"((?=[^\s\"',;<>&]*\d)[^\s\"',;<>&]{5,}[A-Za-z0-9]|[A-Za-z0-9+/_-]{8,})")
 
 
 @dataclass
@@ -115,10 +128,11 @@ class Pseudonyms:
         new = iter(head + permute_text(rest, self.key, what + head, lambda x: valid(head + x)))
         return "".join(next(new) if c.isalnum() else c for c in value)
 
-    def _date(self, value: str, order: str) -> str | None:
-        a, b = (value[4], value[7]) if order == "iso" else (value[2], value[5])
-        for name in [order] if order == "iso" else ["day", "month"]:
-            form = _ORDERS[name].format(a, b)
+    def _date(self, value: str, kind: str) -> str | None:
+        """Another date in the same form; one without leading zeros gets none."""
+        signs = re.findall("[^A-Za-z0-9]+", value)
+        for form in _FORMS[kind]:
+            form = form.format(*signs)
             try:
                 day = dt.datetime.strptime(value, form).date().toordinal() - _FIRST
             except ValueError:
@@ -128,7 +142,8 @@ class Pseudonyms:
             while True:
                 day = permute(day, 271, 270, self.key, "date")  # just above the number of days
                 if day <= _LAST - _FIRST:
-                    return dt.date.fromordinal(day + _FIRST).strftime(form)
+                    new = dt.date.fromordinal(day + _FIRST).strftime(form)
+                    return re.sub(r"\b0", "", new) if re.search(r"\b\d\b", value) else new
         return None
 
     def _ip(self, value: str) -> str | None:
@@ -145,7 +160,7 @@ class Pseudonyms:
             new = self._digits(value, "iban ", iban, kept=2)
         elif kind == "card":
             new = self._digits(value, "card", luhn)
-        elif kind in ("iso", "day"):
+        elif kind in _FORMS:
             new = self._date(value, kind)
         elif kind == "ip":
             new = self._ip(value)
@@ -153,7 +168,7 @@ class Pseudonyms:
             new = self._digits(value, "ssn", social_number)
         elif kind == "abroad":
             new = self._digits(value, f"phone {m['country']}", lambda _: True)
-        elif kind == "area" and not phone(re.sub(r"\D", "", value)):  # the brackets mark it as a phone number all the same
+        elif kind in ("area", "american") and not phone(re.sub(r"\D", "", value)):  # brackets or country code mark it as a phone number all the same
             new = self._digits(value, "phone", lambda x: not phone(x))
         else:
             new = self._digits(value, "phone", phone)
@@ -215,6 +230,15 @@ def pseudonymise(text: str | Column, key: bytes = TRIAL_KEY) -> Column:
     return F.arrow_udf(run, "text string, n_replaced long")(text)
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The key that the session's settings name, or the trial key with a warning."""
+    secret = spark.conf.get(KEY_CONF, None)
+    if not secret:
+        log.warning("%s is not set: the pseudonyms of this run can be traced back", KEY_CONF)
+        return TRIAL_KEY
+    return hashlib.sha256(secret.encode()).digest()
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with its personal data replaced."""
-    return documents(spark, data_dir).select("doc_id", pseudonymise("text").alias("_p")).select("doc_id", "_p.*")
+    """Every document's text with its personal data replaced under the session's key."""
+    return documents(spark, data_dir).select("doc_id", pseudonymise("text", session_key(spark)).alias("_p")).select("doc_id", "_p.*")

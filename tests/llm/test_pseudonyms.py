@@ -1,6 +1,7 @@
+import datetime as dt
 import re
 
-from brasa.llm.pseudonyms import Pseudonyms, iban, luhn, permute, permute_text, pseudonymise
+from brasa.llm.pseudonyms import KEY_CONF, Pseudonyms, iban, luhn, permute, permute_text, pseudonymise, pseudonymised_documents
 from pyspark.sql import functions as F
 
 # All values are made up for the test.
@@ -55,6 +56,48 @@ def test_brackets_mark_any_phone_number():
     assert Pseudonyms().replace("017-555-7713") == ("017-555-7713", 0)
 
 
+def test_spellings_of_a_number_stay_linked():
+    # Made up for the test.
+    names = Pseudonyms(b"key")
+    digits = lambda text: re.sub(r"\D", "", names.replace(text)[0])
+    for same in (["415-555-1234", "+1 415-555-1234", "+14155551234", "1-415-555-1234", "+1 (415) 555-1234", "(415) 555-1234", "415.555.1234"],
+                 ["+49 30 1234567", "+49301234567"], ["+351 912 345 678", "+351912345678"]):
+        new = {digits(x)[-9 if "+351" in x else -10 if "415" in x else -9:] for x in same}
+        assert len(new) == 1 and not new & {re.sub(r"\D", "", same[0])}, same
+    assert digits("+49301234567").startswith("49") and digits("+14155551234")[1:4] != "415"
+
+
+def test_spellings_of_a_date_stay_linked():
+    # Made up for the test.
+    names, found = Pseudonyms(b"key"), set()
+    for text, form in (("1980-03-02", "%Y-%m-%d"), ("1980-03-02T12:00:00Z", "%Y-%m-%dT12:00:00Z"), ("2/3/1980", "%d/%m/%Y"), ("02.03.1980", "%d.%m.%Y"),
+                       ("2 March 1980", "%d %B %Y"), ("Mar 2, 1980", "%b %d, %Y")):
+        new, n = names.replace(text)
+        assert n == 1, text
+        found.add(dt.datetime.strptime(new, form).date())
+    assert len(found) == 1 and found != {dt.date(1980, 3, 2)}
+
+
+def test_passwords_with_signs():
+    # Made up for the test.
+    for text in ("password=hunter2!x", 'passwd: "a1!b2?c3"', "token=abc12345&user=bob"):
+        new, n = Pseudonyms().replace(text)
+        assert n == 1 and new != text and re.sub("[A-Za-z0-9]", "a", new) == re.sub("[A-Za-z0-9]", "a", text)
+        assert "hunter" not in new and ("user" not in text or new.endswith("&user=bob"))
+    assert Pseudonyms().replace("password: none given") == ("password: none given", 0)
+
+
+def test_key_of_the_session(spark, tmp_path):
+    spark.createDataFrame([(1, "call 988-555-2485")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    trial = pseudonymised_documents(spark, str(tmp_path)).first().text
+    spark.conf.set(KEY_CONF, "made up for the test")
+    try:
+        private = pseudonymised_documents(spark, str(tmp_path)).first().text
+    finally:
+        spark.conf.unset(KEY_CONF)
+    assert len({trial, private, "call 988-555-2485"}) == 3
+
+
 def test_rows(spark):
     docs = spark.createDataFrame([(None, "call 988-555-2485", 1), (1, None, 1), (1, "", 1), (2, "word " * 50_000 + VALUES[0], 1)],
                                  "doc_id long, text string, n_replaced int")
