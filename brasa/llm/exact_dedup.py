@@ -33,14 +33,18 @@ def sha256(text: Column) -> Column:
 
 
 def located(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``docs`` with ``_file`` and ``_row``, where each row lies; stored first if it isn't in Parquet files."""
-    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    if set(place) <= set(docs.columns):
-        return docs
+    """Each row as ``document``, its ``doc_id`` and ``text``, and ``file`` and ``row``, where it lies.
+
+    Rows that aren't in Parquet files are stored first.
+    """
+    def rows(docs: DataFrame) -> DataFrame:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                           F.coalesce("text", F.lit("")).alias("text"), place["file_path"].alias("file"), place["row_index"].alias("row"))
     try:
-        return docs.withColumns(place)
+        return rows(docs)
     except AnalysisException:
-        return scratch.store(docs, "documents").withColumns(place)
+        return rows(scratch.store(docs, "documents"))
 
 
 def keep_state(arrivals: str, schema: str, checkpoint: str, updates: str, spark: SparkSession) -> DataFrame:
@@ -73,17 +77,18 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     """Decide for every document whether it stays.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` for each row, and
-    ``_file`` and ``_row``, its place in the files of ``docs``.  Of equal texts the row with the largest
+    ``file`` and ``row``, its place in the files of ``docs``.  Of equal texts the row with the largest
     doc_id stays, and exactly one if several have it; a null doc_id is smaller than any other.
-    Null and empty texts are equal.  Other columns are ignored; an empty table gives no rows.
+    Null and empty texts are equal.  Other columns are ignored, whatever their names; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "exact-dedup")
-    text = F.coalesce("text", F.lit(""))
-    rows = located(docs, scratch).select(F.col("doc_id").cast("long"), text.alias("text"), "_file", "_row",
-                                         digest(text).alias("digest"))
-    arrivals = scratch.store(rows.select("digest", "doc_id", F.col("_file").alias("file"), F.col("_row").alias("row")),
-                             "arrivals")
+    scratch = Scratch(docs.sparkSession, "exact-dedup")
+    return _decide(located(docs, scratch), scratch, digest)
+
+
+def _decide(rows: DataFrame, scratch: Scratch, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    spark = rows.sparkSession
+    rows = rows.select("doc_id", "text", "file", "row", digest(F.col("text")).alias("digest"))
+    arrivals = scratch.store(rows.select("digest", "doc_id", "file", "row"), "arrivals")
     state = keep_state(scratch.path("arrivals"), arrivals.schema, scratch.path("state"), scratch.path("updates"), spark)
     state = scratch.store(state, "groups")
 
@@ -95,20 +100,21 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     by_digest = arrivals.join(state, "digest")
     if not false_hits.isEmpty():
         same = Window.partitionBy("digest", "text")
-        apart = (rows.join(false_hits, "digest").withColumnsRenamed({"_file": "file", "_row": "row"})
+        apart = (rows.join(false_hits, "digest")
                  .select("digest", "doc_id", "file", "row", F.count("*").over(same).alias("n"),
                          F.max(F.expr(_KEEPER)).over(same).alias("keeper")))
         by_digest = by_digest.join(false_hits, "digest", "left_anti").unionByName(apart)
     stays = (F.col("file") == F.col("keeper.file")) & (F.col("row") == F.col("keeper.row"))
     return by_digest.select("doc_id", F.col("keeper.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
-                            stays.alias("kept"), "digest", F.col("file").alias("_file"), F.col("row").alias("_row"))
+                            stays.alias("kept"), "digest", "file", "row")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    rows = located(docs, Scratch(docs.sparkSession, "exact-dedup"))
-    gone = deduplicate(rows).where(~F.col("kept")).select("_file", "_row")
-    return rows.join(gone, ["_file", "_row"], "left_anti").select(*docs.columns)
+    scratch = Scratch(docs.sparkSession, "exact-dedup")
+    rows = located(docs, scratch)
+    gone = _decide(rows, scratch).where(~F.col("kept")).select("file", "row")
+    return rows.join(gone, ["file", "row"], "left_anti").select("document.*")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     (repeats counted), which replace columns of those names.  The words taken of a
     source are its target, rounded; at most one document of it is taken in part.  A null
     source is a source; null sizes count as 0; equal rows are separate documents.
-    The same rows give the same result.  An empty table stays empty.
+    The same rows give the same result.  An empty table stays empty.  Other columns come back unchanged, whatever
+    their names.
     """
     added = ("source_size", "target", "taken")
-    order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    rows = (docs.drop(*added).withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
-            .withColumn("_order", order)
+    others = [c for c in docs.columns if c not in ("size", *added)]
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("_document"), "doc_id", "source",
+                        F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
+            .withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "size"))
             .withColumn("_bucket", F.shiftrightunsigned("_order", 64 - BUCKET_BITS)))
     buckets = rows.groupBy("source", "_bucket").agg(F.sum("size").alias("_in"))
     buckets = Scratch(docs.sparkSession, "mix").store(buckets, "buckets")
@@ -97,7 +99,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     inside = inside.withColumn("_so_far", so_far).withColumn("_part", part).drop("_so_far")
     taken = (F.col("_whole") * F.col("size") + F.col("_part")).cast("long")
     return (outside.unionByName(inside).withColumn("taken", taken)
-            .select(*[c for c in docs.columns if c not in added], *added))
+            .select(*[F.col("_document")[c].alias(c) if c in others else c for c in docs.columns if c not in added], *added))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

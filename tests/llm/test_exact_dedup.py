@@ -48,3 +48,12 @@ def test_state_goes_on_after_a_stop(spark):
     assert arrive(0, 1, 4) == {0: (1, 0), 1: (2, 4)}
     assert arrive(3, 2) == {0: (2, 3), 1: (2, 4), 2: (1, 2)}
     assert arrive(1) == {0: (2, 3), 1: (3, 4), 2: (1, 2)}
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, tmp_path):
+    names = ["_file", "_row", "file", "row", "digest", "document", "_metadata"]
+    rows = [(i, "ab"[i % 2], *[f"{name} {i}" for name in names]) for i in range(6)]
+    spark.createDataFrame(rows, ["doc_id", "text", *names]).write.parquet(f"{tmp_path}/docs")
+    for docs in (spark.read.parquet(f"{tmp_path}/docs"), spark.createDataFrame(rows, ["doc_id", "text", *names])):
+        left = distinct_documents(docs)
+        assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == rows[4:]

@@ -63,3 +63,12 @@ def test_rows_are_repeated(spark):
     assert mixed.columns == docs.columns
     total = sum(i % 7 for i in range(200))
     assert abs(mixed.agg(F.sum(word_count("text"))).first()[0] - 1.5 * total) <= 7
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    names = ["_order", "_bucket", "_cut", "_part", "_document", "_source", "a.b"]
+    rows = [(i, "ab"[i % 2], i, *[f"{name} {i}" for name in names]) for i in range(50)]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "size", *names])
+    mixed = mix(docs)
+    assert mixed.columns == [*docs.columns, "source_size", "target", "taken"]
+    assert sorted(tuple(r)[:len(rows[0])] for r in mixed.collect()) == rows
