@@ -39,6 +39,7 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, same: list[
 
     Both tables have ``latitude``, ``longitude`` and the columns ``same``, which must be equal.  The nearest target counts, the least ``key`` on
     a tie.  Points are distinct places: equal rows give one.  Of targets at one place only the least is compared.
+    Both sides are shuffled, since either may be large: stored files are much smaller than their rows, and each point is repeated for the cells around it.
     """
     place = ["latitude", "longitude", *same]
     height = math.degrees(km / EARTH_KM) * _SPARE
@@ -51,7 +52,7 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, same: list[
     n = _cells_around(F.col("_band"), height)
     around = F.array_distinct(F.array(*[F.pmod(_cell(F.col("longitude"), n) + step, n) for step in (-1, 0, 1)]))
     near = near.withColumn("_cell", F.explode(around))
-    met = near.join(targets, ["_band", "_cell", *same]).withColumn(
+    met = near.hint("merge").join(targets, ["_band", "_cell", *same]).withColumn(
         "distance_km", distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))).where(F.col("distance_km") <= km)
     best = met.groupBy(*place).agg(F.min(F.struct("distance_km", key)).alias("best"))
     return best.select(*place, f"best.{key}", "best.distance_km")

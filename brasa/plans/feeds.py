@@ -27,7 +27,7 @@ def with_same_fire(records: DataFrame, detections: DataFrame, km: float = SAME_F
     dated = records.withColumn("acq_date", utc_date(F.col("datetime")))
     place = ["latitude", "longitude", "acq_date"]
     found = nearest_within(dated.where("acq_date is not null"), detections.where("acq_date is not null"), km, ["acq_date"], "fire_id")
-    return dated.join(found, place, "left").select(*records.columns, "acq_date", "fire_id", "distance_km")
+    return dated.join(found.hint("merge"), place, "left").select(*records.columns, "acq_date", "fire_id", "distance_km")
 
 
 def _linked(spark: SparkSession, data_dir: str) -> DataFrame:
