@@ -39,6 +39,18 @@ def link_partner_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linked(spark, data_dir).select("record_ref", "latitude", "longitude", "fire_id", "distance_km")
 
 
+def combined(detections: DataFrame, linked: DataFrame) -> DataFrame:
+    """``detections`` with the number of ``linked`` partner records of each, and the partner records without a detection."""
+    seen = linked.where("fire_id is not null").groupBy("fire_id").agg(F.count("*").alias("n_partner"))
+    columns = ["latitude", "longitude", "acq_date", "frp", "confidence", "nivel_risco"]
+    # Linked fires grow with the feed, so they are shuffled, never sent whole to every task.
+    satellite = detections.join(seen.hint("merge"), "fire_id", "left").select(
+        F.lit("modis").alias("source"), "fire_id", F.lit(None).cast("string").alias("record_ref"), *columns, F.coalesce("n_partner", F.lit(0)).alias("n_partner"))
+    partner = linked.where("fire_id is null").select(
+        F.lit("partner").alias("source"), "fire_id", "record_ref", *columns, F.lit(1).cast("long").alias("n_partner"))
+    return satellite.unionAll(partner)
+
+
 def combine_fire_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All satellite detections, with the number of partner records of each, and the partner records that only that feed has.
 
@@ -46,10 +58,4 @@ def combine_fire_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = DetectionStore(spark, data_dir).ws
     linked = ws.write(_linked(spark, data_dir), "linked_partner_detections")
-    seen = linked.where("fire_id is not null").groupBy("fire_id").agg(F.count("*").alias("n_partner"))
-    columns = ["latitude", "longitude", "acq_date", "frp", "confidence", "nivel_risco"]
-    satellite = DetectionStore(spark, data_dir).clean().join(seen, "fire_id", "left").select(
-        F.lit("modis").alias("source"), "fire_id", F.lit(None).cast("string").alias("record_ref"), *columns, F.coalesce("n_partner", F.lit(0)).alias("n_partner"))
-    partner = linked.where("fire_id is null").select(
-        F.lit("partner").alias("source"), "fire_id", "record_ref", *columns, F.lit(1).cast("long").alias("n_partner"))
-    return ws.write(satellite.unionAll(partner), "combined_fires")
+    return ws.write(combined(DetectionStore(spark, data_dir).clean(), linked), "combined_fires")
