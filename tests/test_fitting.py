@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from brasa.operators.clustering import assign, lloyd
+from brasa.operators.clustering import assign, center_totals, lloyd
 from brasa.operators.imputation import most_frequent
 from brasa.operators.scaling import apply_ranges
 from brasa.operators.stats import box_stats
@@ -56,6 +56,13 @@ def test_lloyd_equals_plain_iterations(spark):
     assert [x for _, c, _ in got for x in c] == pytest.approx([x for _, c in centers for x in c])
 
 
+def test_one_pass_gives_all_totals(spark):
+    points = spark.createDataFrame([(0.0,), (1.0,), (5.0,), (9.0,)], "x double")
+    got = center_totals(points, [[[0.0], [8.0]], [[5.0]]], [[[0.0], [20.0]], [[5.0]]])
+    assert {at: (r.n, r.moved, r.d2, r.x0) for at, r in got.items()} == {
+        (0, 0): (2, 0, 1, 1), (0, 1): (2, 1, 10, 14), (1, 0): (4, 0, 57, 15)}
+
+
 def test_outliers_lie_beyond_whiskers(spark):
     rows = [("a", float(v)) for v in (1, 2, 3, 4, 5, 6, 50, -40, 9)] + [("b", 1.0), ("b", None)]
     got = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, v double"), "v", "g").collect()}
