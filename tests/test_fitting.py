@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from brasa.operators.clustering import assign, center_totals, lloyd
+from brasa.operators.clustering import assign, best_centers, center_totals, fit_kmeans, lloyd
 from brasa.operators.imputation import most_frequent
 from brasa.operators.scaling import apply_ranges
 from brasa.operators.stats import box_stats
@@ -63,6 +63,28 @@ def test_one_pass_gives_all_totals(spark):
         (0, 0): (2, 0, 1, 1), (0, 1): (2, 1, 10, 14), (1, 0): (4, 0, 57, 15)}
 
 
+def test_all_fits_share_each_pass(spark):
+    rng = random.Random(3)
+    points = [(rng.gauss(c, 1), rng.gauss(-c, 1)) for c in (0, 20, 50) for _ in range(40)]
+    df = spark.createDataFrame(points, "x double, y double")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("sweep", "k-means for several k")
+    try:
+        best = best_centers(df, [1, 2, 3], ["x", "y"], starts=10)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup("sweep")) < 60  # 30 fits of their own need several jobs each
+    for centers, inertia in best.values():
+        near = [nearest_of(p, list(enumerate(centers))) for p in points]
+        assert inertia == pytest.approx(sum(d2 for d2, _ in near))
+        for i, c in enumerate(centers):
+            own = [p for p, (_, j) in zip(points, near) if i == j]
+            assert c == pytest.approx([sum(v) / len(own) for v in zip(*own)])
+    assert sorted(round(c[0], -1) for c in best[3][0]) == [0, 20, 50]
+    model, inertia = fit_kmeans(df, 3, ["x", "y"])
+    assert sorted(map(list, model.clusterCenters())) == sorted(best[3][0]) and inertia == pytest.approx(best[3][1])
+
+
 def test_outliers_lie_beyond_whiskers(spark):
     rows = [("a", float(v)) for v in (1, 2, 3, 4, 5, 6, 50, -40, 9)] + [("b", 1.0), ("b", None)]
     got = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, v double"), "v", "g").collect()}
