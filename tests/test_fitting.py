@@ -58,7 +58,7 @@ def test_lloyd_equals_plain_iterations(spark):
 
 def test_one_pass_gives_all_totals(spark):
     points = spark.createDataFrame([(0.0,), (1.0,), (5.0,), (9.0,)], "x double")
-    got = center_totals(points, [[[0.0], [8.0]], [[5.0]]], [[[0.0], [20.0]], [[5.0]]])
+    got = center_totals(points, [[[0.0], [8.0]], [[5.0]]], [[[0.0], [16.0]], [[5.0]]])
     assert {at: (r.n, r.moved, r.d2, r.x0) for at, r in got.items()} == {
         (0, 0): (2, 0, 1, 1), (0, 1): (2, 1, 10, 14), (1, 0): (4, 0, 57, 15)}
 
