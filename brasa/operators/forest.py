@@ -1,0 +1,289 @@
+"""Random forest of Gini trees that all grow together: one pass over the rows for each level.
+
+A level's cost follows the rows that still lie in mixed nodes, so trees that part the classes early get cheap.  Rows are kept
+as one byte for each feature, in blocks of many rows; tasks work on them with NumPy, and only class counts at the candidate
+splits leave them.  The best split of a node is found where its counts meet.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from brasa.session import ship_package
+
+# Rows from which the candidate splits are taken; all rows are counted at them.
+ROWS_FOR_CUTS = 65_536
+ROWS_PER_BLOCK = 250_000
+# Growing nodes whose counts meet in one group.
+NODES_PER_GROUP = 8
+# A node with more rows of a block is handled by itself.
+MANY_ROWS = 2_000
+LEAF = -1
+# How often a row comes in a bootstrap sample (Poisson with mean 1), by a random number of 16 bits.
+COPIES = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(9)]), (np.arange(2 ** 16) + 0.5) / 2 ** 16).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Nodes of all trees; the first ``n_trees`` are the roots, and a node's right child follows its left one."""
+
+    n_trees: int
+    tree: np.ndarray
+    feature: np.ndarray  # position of the feature that splits the node, or LEAF
+    threshold: np.ndarray  # rows up to it go left
+    left: np.ndarray
+    gain: np.ndarray  # impurity decrease times rows
+    counts: np.ndarray  # training rows of each class
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        columns = [self.tree, self.feature, self.threshold, self.left, self.gain, self.counts]
+        rows = list(zip(range(len(self.tree)), *[c.tolist() for c in columns]))
+        spark.createDataFrame(rows, "node int, tree int, feature int, threshold double, left int, gain double, counts array<double>") \
+            .coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        rows = spark.read.parquet(path).orderBy("node").collect()
+        tree, feature, threshold, left, gain, counts = (np.array(c) for c in list(zip(*rows))[1:])
+        return cls(int(tree.max()) + 1, tree, feature, threshold, left, gain, counts)
+
+    def importances(self, n_features: int) -> list[float]:
+        """Mean over trees of each feature's share of the impurity decrease, summing to 1."""
+        inner = self.feature != LEAF
+        total = np.zeros((self.n_trees, n_features))
+        np.add.at(total, (self.tree[inner], self.feature[inner]), self.gain[inner])
+        total = total[total.sum(axis=1) > 0]
+        shares = (total / total.sum(axis=1, keepdims=True)).sum(axis=0)
+        return (shares / max(len(total), 1)).tolist()
+
+    def label_of(self, x: np.ndarray) -> np.ndarray:
+        """The label with the most votes for each column of ``x``; a tree's vote is shared by the class counts of the leaf."""
+        votes = np.zeros((x.shape[1], self.counts.shape[1]))
+        shares = self.counts / self.counts.sum(axis=1, keepdims=True)
+        for root in range(self.n_trees):
+            node, moving = np.full(x.shape[1], root), np.arange(x.shape[1])
+            while len(moving):
+                moving = moving[self.feature[node[moving]] != LEAF]
+                at = node[moving]
+                node[moving] = self.left[at] + ~(x[self.feature[at], moving] <= self.threshold[at])
+            votes += shares[node]
+        return votes.argmax(axis=1)
+
+    def label(self, spark: SparkSession, features: list[str]) -> Column:
+        """The predicted label of a row."""
+        ship_package(spark)
+        forest = self
+
+        @F.pandas_udf("int")
+        def predicted(values: pd.DataFrame) -> pd.Series:
+            return pd.Series(forest.label_of(values.to_numpy(dtype=float).T))
+
+        return predicted(F.struct(*[F.col(f).cast("double").alias(f) for f in features]))
+
+
+def _cuts(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """At most ``n_bins - 1`` thresholds: between all neighbouring values if they are few, else at even shares of the rows."""
+    values = values[~np.isnan(values)]
+    distinct = np.unique(values)
+    ends = distinct
+    if len(distinct) > n_bins:
+        ends = np.unique(np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower"))
+    at = np.searchsorted(distinct, ends)
+    at = at[at < len(distinct) - 1]
+    return (distinct[at] + distinct[at + 1]) / 2
+
+
+def _blocks(rows: DataFrame, cuts: list[np.ndarray], size: int) -> DataFrame:
+    """The rows as blocks of ``size``: for each feature the number of the bin, then the label, a byte each."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], 0
+
+        def block(table: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "number": [number], "bins": [table.tobytes()]})
+
+        for batch in batches:
+            *x, label = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            held.append(np.stack([*[np.searchsorted(c, v) for c, v in zip(cuts, x)], label]).astype(np.uint8))
+            if sum(t.shape[1] for t in held) >= size:
+                yield block(np.concatenate(held, axis=1))
+                held, number = [], number + 1
+        if held:
+            yield block(np.concatenate(held, axis=1))
+
+    return rows.mapInArrow(pack, "part long, number long, bins binary")
+
+
+@dataclass(frozen=True)
+class _Growing:
+    """What a pass needs to know of the nodes made so far: their splits, and the features that the growing ones try."""
+
+    feature: np.ndarray
+    last: np.ndarray  # last bin that goes left
+    left: np.ndarray
+    wanted: np.ndarray  # growing, or leading to a node that is
+    place: np.ndarray  # number among the growing nodes, or LEAF
+    nodes: np.ndarray  # the growing ones
+    tried: np.ndarray
+
+    def reached(self, root: int, rows: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
+        """Those of ``rows`` that lie in growing nodes of a tree, which are all at one depth, and the places of these nodes.
+
+        Many rows of one node go on together; those of small nodes go on side by side.
+        """
+        large, small = [(root, rows)], []
+        while large:
+            node, rows = large.pop()
+            if self.place[node] != LEAF:
+                yield rows, int(self.place[node])
+                continue
+            high = table[self.feature[node]][rows] > self.last[node]
+            for child, own in ((self.left[node], ~high), (self.left[node] + 1, high)):
+                if self.wanted[child]:
+                    own = rows[own]
+                    (large if len(own) > MANY_ROWS else small).append((child, own))
+        if not small:
+            return
+        node, rows = np.repeat([n for n, _ in small], [len(r) for _, r in small]), np.concatenate([r for _, r in small])
+        while True:
+            inner = self.place[node] == LEAF
+            if not inner.any():
+                break
+            # Nodes that wait at the common depth stay as they are.
+            node = np.where(inner, self.left[node] + (table[self.feature[node], rows] > self.last[node]), node)
+            kept = np.flatnonzero(self.wanted[node])
+            node, rows = node[kept], rows[kept]
+        if len(rows):
+            yield rows, self.place[node]
+
+
+def _tally(keys: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of ``copies`` for each."""
+    first = keys.min()
+    if keys.max() - first > 8 * len(keys) + 1000:
+        found, at = np.unique(keys, return_inverse=True)
+        return found, np.bincount(at, copies).astype(np.int64)
+    n = np.bincount(keys - first, copies)
+    at = np.flatnonzero(n)
+    return at + first, n[at].astype(np.int64)
+
+
+def _best_split(counts: np.ndarray, min_rows: int) -> tuple[int, int, float]:
+    """Position of the feature, last bin on the left and gain of the best split; ``counts`` is by feature, bin and class."""
+    low = counts.cumsum(axis=1)
+    total = low[:, -1:]
+    high = total - low
+
+    def purity(c: np.ndarray) -> np.ndarray:
+        return np.square(c).sum(axis=2) / np.maximum(c.sum(axis=2), 1)
+
+    gain = purity(low) + purity(high) - purity(total)
+    gain[(low.sum(axis=2) < min_rows) | (high.sum(axis=2) < min_rows)] = 0
+    feature, last = np.unravel_index(gain.argmax(), gain.shape)
+    return int(feature), int(last), float(gain[feature, last])
+
+
+def _level(blocks: DataFrame, now: _Growing, n_trees: int, n_features: int, n_bins: int, n_classes: int, min_rows: int,
+           seed: int) -> DataFrame:
+    """For each growing node its best split by one of the features it tries, and the class counts on both sides."""
+    shape = (now.tried.shape[1], n_bins, n_classes)
+    cells = math.prod(shape)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, number, bins in zip(*[c.to_pylist() for c in batch.columns]):
+                table = np.frombuffer(bins, dtype=np.uint8).reshape(n_features + 1, -1)
+                cell = table[:-1].astype(np.int32) * n_classes + table[-1]
+                for root in np.flatnonzero(now.wanted[:n_trees]):
+                    chance = np.random.default_rng([seed, root, part, number])
+                    copies = COPIES[chance.integers(0, 2 ** 16, table.shape[1], dtype=np.uint16)]
+                    bundles, sizes, keys, counts = [], [], [], []
+                    for rows, place in now.reached(root, np.flatnonzero(copies), table):
+                        tries = [_tally(cell[now.tried[place, i], rows] + (np.asarray(place, dtype=np.int64) * shape[0] + i) * n_bins * n_classes, copies[rows])
+                                 for i in range(shape[0])]
+                        for key, n in tries:
+                            found, size = np.unique(key // (cells * NODES_PER_GROUP), return_counts=True)
+                            for column, values in zip((bundles, sizes, keys, counts), (found, size, key, n)):
+                                column.append(values)
+                    if bundles:
+                        ends = pa.array(np.cumsum([0, *np.concatenate(sizes)]), pa.int32())
+                        lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in (keys, counts)]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bundles)), *lists], ["bundle", "key", "n"])
+
+    def choose(group: pa.Table) -> pa.Table:
+        first = group["bundle"][0].as_py() * NODES_PER_GROUP
+        key, n = (pc.list_flatten(group[c]).to_numpy() for c in ("key", "n"))
+        counts = np.bincount(key - first * cells, n, NODES_PER_GROUP * cells).reshape(-1, *shape)
+        out = []
+        for place, of_node in enumerate(counts[:len(now.nodes) - first], first):
+            feature, last, gain = _best_split(of_node, min_rows)
+            low = of_node[feature, :last + 1].sum(axis=0)
+            high = of_node[feature].sum(axis=0) - low
+            out.append((now.nodes[place], now.tried[place, feature], last, gain, low.tolist(), high.tolist()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int32(), pa.float64(), *[pa.list_(pa.float64())] * 2])],
+                        ["node", "feature", "last", "gain", "low", "high"])
+
+    return blocks.mapInArrow(count, "bundle long, key array<long>, n array<long>").groupBy("bundle").applyInArrow(
+        choose, "node long, feature int, last int, gain double, low array<double>, high array<double>")
+
+
+def train(rows: DataFrame, features: list[str], label: str, n_trees: int, max_depth: int, min_rows: int, n_bins: int,
+          per_split: int, seed: int) -> Forest:
+    """Fit ``n_trees`` trees, each on a bootstrap sample of all rows; a node tries ``per_split`` features drawn for it.
+
+    ``label`` counts from 0; both children of a split keep ``min_rows`` rows.  ``n_bins`` is at most 256.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    table = rows.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias(label))
+    n, last_label = table.agg(F.count(F.lit(1)), F.max(label)).first()
+    if not n:
+        raise ValueError("there are no rows to train on")
+    some = table.drop(label) if n <= ROWS_FOR_CUTS else table.drop(label).sample(ROWS_FOR_CUTS / n, seed)
+    cuts = [_cuts(values, n_bins) for values in some.toPandas().to_numpy(dtype=float).T]
+    tasks = spark.sparkContext.defaultParallelism
+    blocks = _blocks(table, cuts, min(ROWS_PER_BLOCK, -(-n // (2 * tasks)))).repartition(2 * tasks).persist()
+
+    tree, parent = list(range(n_trees)), [LEAF] * n_trees
+    feature, last, left = ([LEAF] * n_trees for _ in range(3))
+    gain, counts = [0.0] * n_trees, [[0.0] * (last_label + 1)] * n_trees
+    growing = list(range(n_trees))
+    try:
+        for depth in range(max_depth):
+            if not growing:
+                break
+            wanted, place = np.zeros(len(tree), dtype=bool), np.full(len(tree), LEAF, dtype=np.int32)
+            place[growing] = np.arange(len(growing))
+            for node in growing:
+                while node != LEAF and not wanted[node]:
+                    wanted[node] = True
+                    node = parent[node]
+            chance = np.random.default_rng([seed, depth])
+            tried = chance.permuted(np.tile(np.arange(len(features)), (len(growing), 1)), axis=1)[:, :per_split]
+            now = _Growing(*[np.array(c, dtype=np.int32) for c in (feature, last, left)], wanted, place, np.array(growing), tried)
+            found = _level(blocks, now, n_trees, len(features), n_bins, last_label + 1, min_rows, seed).collect()
+            growing = []
+            for r in sorted(found):
+                n = sum(r.low) + sum(r.high)
+                counts[r.node] = [a + b for a, b in zip(r.low, r.high)]
+                if r.gain <= 1e-9 * n:
+                    continue
+                feature[r.node], last[r.node], left[r.node], gain[r.node] = r.feature, r.last, len(tree), r.gain
+                for side in (r.low, r.high):
+                    if max(side) < sum(side) and sum(side) >= 2 * min_rows:
+                        growing.append(len(tree))
+                    for column, value in zip((tree, parent, feature, last, left, gain, counts), (tree[r.node], r.node, LEAF, LEAF, LEAF, 0.0, side)):
+                        column.append(value)
+    finally:
+        blocks.unpersist()
+    threshold = [float(cuts[f][b]) if f != LEAF else 0.0 for f, b in zip(feature, last)]
+    return Forest(n_trees, *[np.array(c) for c in (tree, feature, threshold, left, gain, counts)])

@@ -1,0 +1,70 @@
+"""The forest against plain counts and rules that it has to find."""
+
+import random
+
+import numpy as np
+import pytest
+
+from brasa.operators import forest
+from brasa.operators.forest import LEAF, Forest
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    rng = random.Random(4)
+    points = [(rng.random(), float(rng.randrange(3)), rng.random()) for _ in range(3000)]
+    return spark.createDataFrame([(*p, int(p[0] > 0.7) + int(p[1] == 2)) for p in points], "x double, y double, z double, label int")
+
+
+@pytest.fixture(scope="module")
+def fitted(rows):
+    return forest.train(rows, ["x", "y", "z"], "label", 8, 6, 5, 256, 2, 1)
+
+
+def test_all_trees_share_each_pass(spark, rows):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("forest", "many trees")
+    try:
+        forest.train(rows, ["x", "y", "z"], "label", 40, 3, 5, 256, 2, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup("forest")) < 20
+
+
+def test_forest_finds_the_rule(spark, rows, fitted):
+    got = rows.withColumn("found", fitted.label(spark, ["x", "y", "z"])).collect()
+    assert sum(r.found == r.label for r in got) > 0.99 * len(got)
+    x, y, z = fitted.importances(3)
+    assert x + y + z == pytest.approx(1) and z < 0.05
+
+
+def test_nodes_add_up(fitted):
+    size = fitted.counts.sum(axis=1)
+    inner = np.flatnonzero(fitted.feature != LEAF)
+    left = fitted.left[inner]
+    assert (fitted.counts[inner] == fitted.counts[left] + fitted.counts[left + 1]).all()
+    assert min(size[left].min(), size[left + 1].min()) >= 5
+    assert abs(size[:8] - 3000).max() < 300 and len(set(size[:8])) > 1  # bootstrap samples of all rows
+
+
+def test_counts_of_a_node_follow_its_rows(rows, fitted):
+    """Training rows at a node of the first level are as many as its threshold says, up to the draw of the sample."""
+    table = np.array([tuple(r) for r in rows.collect()]).T
+    for root in range(8):
+        low = table[:, table[fitted.feature[root]] <= fitted.threshold[root]]
+        expected = [(low[3] == label).sum() for label in range(3)]
+        assert fitted.counts[fitted.left[root]] == pytest.approx(expected, rel=0.1, abs=40)
+
+
+def test_saved_forest_is_the_same(spark, fitted, tmp_path):
+    fitted.save(spark, f"{tmp_path}/forest")
+    again = Forest.load(spark, f"{tmp_path}/forest")
+    x = np.random.default_rng(1).random((3, 500)) * 2
+    assert (again.label_of(x) == fitted.label_of(x)).all() and again.importances(3) == fitted.importances(3)
+
+
+def test_one_class_and_no_rows(spark, rows):
+    one = forest.train(rows.where("label = 1"), ["x"], "label", 2, 3, 5, 256, 1, 1)
+    assert set(one.label_of(np.array([[0.1, 0.9, np.nan]]))) == {1}
+    with pytest.raises(ValueError):
+        forest.train(rows.limit(0), ["x"], "label", 2, 3, 5, 256, 1, 1)
