@@ -53,14 +53,17 @@ def with_states(points: DataFrame, states: DataFrame) -> DataFrame:
             .drop("strip", "outlines"))
 
 
-def risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detections and high-risk share of every state, and of the points outside all states."""
-    store = DetectionStore(spark, data_dir)
-    states = spark.read.parquet(store.ws.input("state_boundaries"))
-    counts = with_states(store.clean().select("longitude", "latitude", "nivel_risco"), states).groupBy("state_id").agg(
+def state_risk(points: DataFrame, states: DataFrame) -> DataFrame:
+    """Points and high-risk share of every state, and of the points outside all states; each point is placed once."""
+    counts = with_states(points, states).groupBy("state_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("nivel_risco") == "Alto").alias("n_alto"))
-    named = states.select("state_id", "state_name").join(counts, "state_id", "left").unionByName(
-        counts.where("state_id is null").withColumn("state_name", F.lit(None).cast("string")))
+    named = states.select("state_id", "state_name").join(counts, "state_id", "full")
     n, n_alto = F.coalesce("n", F.lit(0)), F.coalesce("n_alto", F.lit(0))
     return named.select("state_id", "state_name", n.cast("long").alias("n"), n_alto.cast("long").alias("n_alto"),
                         F.when(n > 0, F.lit(100.0) * n_alto / n).otherwise(0.0).alias("pct_alto"))
+
+
+def risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections and high-risk share of every state, and of the points outside all states."""
+    store = DetectionStore(spark, data_dir)
+    return state_risk(store.clean().select("longitude", "latitude", "nivel_risco"), spark.read.parquet(store.ws.input("state_boundaries")))
