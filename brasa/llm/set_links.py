@@ -3,7 +3,8 @@
 Sets that share a bucket are joined in steps that keep large groups of copies linear.  In a bucket of many
 sets each meets the first and the last only: a star around either.  Each set is linked with the nearest
 that it met, and afterwards only pairs that are still apart are looked at: those met before, and
-then, in blocks, those of large buckets.  So no link is lost that a bucket shows.  Buckets with the same
+then, in blocks, those of large buckets.  There each set is first linked with the nearest of a block, and only
+sets that had more than one near them are compared again.  So no link is lost that a bucket shows.  Buckets with the same
 members count once.  Parity sketches, whose distance never exceeds that of the sets, sort out pairs before
 whole sets are compared.
 """
@@ -11,6 +12,7 @@ whole sets are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -56,8 +58,8 @@ def most_different(smaller: int, larger: int) -> int:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Parity of the number of elements at each of a power of two of places, four to eight for each element."""
-    size = max(64, 1 << (4 * len(elements) - 1).bit_length())
+    """Parity of the number of elements at each of a power of two of places, two to four for each element."""
+    size = max(64, 1 << (2 * len(elements) - 1).bit_length())
     places = np.bincount((elements >> np.uint64(7)).astype(np.int64) & (size - 1), minlength=size)
     return np.packbits((places & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -147,23 +149,27 @@ def _folded(marks: list[bytes], words: int) -> np.ndarray:
 
 
 def _compare_block(nearest: bool):
-    """Pairs of a stray and another set of a block, in different groups, that may be similar; or each stray's nearest only."""
+    """Pairs of a stray and another set of a block, in different groups, that may be similar.
+
+    With ``nearest``, each stray gives the nearest set only, and ``open`` names the stray if there are more.
+    """
     def compare(rows: pa.Table) -> pa.Table:
-        node, label, n = (rows[c].to_numpy() for c in ("node", "label", "n"))
-        stray, marks = rows["stray"].to_numpy(), rows["sketch"].to_pylist()
-        words = max(1, min(len(m) for m in marks) // 32)  # a quarter of the shortest is enough to sort out most
-        folded, others, found = _folded(marks, words), np.flatnonzero(~stray), set()
+        node, label, n, stray, other = (rows[c].to_numpy() for c in ("node", "label", "n", "stray", "other"))
+        marks, others, found = rows["sketch"].to_pylist(), np.flatnonzero(other), []
+        words = max(1, min(len(m) for m in marks) // 16)  # half of the shortest is enough to sort out most
+        folded = _folded(marks, words)
+        folded_others, n_others, label_others = folded[others], n[others], label[others]
         for i in np.flatnonzero(stray):
-            distance = np.bitwise_count(folded[others] ^ folded[i]).sum(1)
-            limit = (100 - SIMILAR) * (n[others] + n[i]) // (100 + SIMILAR)
-            at = np.flatnonzero((distance <= limit) & (label[others] != label[i]))
-            for j in others[at[np.argsort(distance[at], kind="stable")]]:
-                if may_be_similar(int(n[i]), int(n[j]), marks[i], marks[j]):
-                    found.add((min(node[i], node[j]), max(node[i], node[j])))
-                    if nearest:
-                        break
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            distance = np.bitwise_count(folded_others ^ folded[i]).sum(1)
+            limit = (100 - SIMILAR) * (n_others + n[i]) // (100 + SIMILAR)
+            at = np.flatnonzero((distance <= limit) & (label_others != label[i]))
+            near = (j for j in others[at[np.argsort(distance[at], kind="stable")]] if may_be_similar(int(n[i]), int(n[j]), marks[i], marks[j]))
+            near = list(islice(near, 2 if nearest else None))
+            more = node[i] if nearest and len(near) > 1 else None
+            found += [(min(node[i], node[j]), max(node[i], node[j]), more) for j in (near[:1] if nearest else near)]
+        a, b, more = zip(*found) if found else ((), (), ())
+        bucket = pa.array(np.repeat(rows["bucket"].to_numpy()[:1], len(a)), pa.int64())
+        return pa.table({"bucket": bucket, "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "open": pa.array(more, pa.int64())})
 
     return compare
 
@@ -199,9 +205,13 @@ def groups_of_similar(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray]
     ends = shared.join(sizes, "bucket").select("node", F.explode(F.array("first", "last")).alias("other"))
     met = few.join(few.withColumnRenamed("node", "other"), "bucket").select("node", "other").unionAll(ends)
     met = met.where("node <> other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    # Sizes alone sort out many pairs, which then take no sketches along.
+    for c in "ab":
+        met = met.join(sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")), c)
+    met = met.where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)")
     for c in "ab":
-        met = met.join(sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")), c)
-    met = met.where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)").select(
+        met = met.join(sketches.select(F.col("node").alias(c), F.col("sketch").alias(f"of_{c}")), c)
+    met = met.select(
         "a", "b", _distance("n_a", "n_b", "of_a", "of_b").alias("distance")).where("distance is not null")
     met = scratch.store(met, "met")
 
@@ -233,7 +243,9 @@ def groups_of_similar(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray]
     either = met.select("a", "b", "distance", F.explode(F.array("a", "b")).alias("node"))
     link(either.groupBy("node").agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b").distinct(),
          elements, "nearest")
-    link(still_apart(met, groups), elements, "met")
+    left = scratch.store(still_apart(met, groups), "met-apart")
+    wanted = scratch.store(left.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "met-wanted")
+    link(left, elements.join(sendable(wanted), "node", "left_semi"), "met")
 
     # Large buckets whose sets are still apart.  All but the largest group are strays.
     large = shared.join(sizes.where(F.col("n_nodes") > FEW), "bucket").select("bucket", "node", "n_nodes")
@@ -242,23 +254,34 @@ def groups_of_similar(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray]
     block_of = lambda c: F.pmod(F.xxhash64("node"), blocks(c)).cast("int")
     every = lambda c: F.explode(F.sequence(F.lit(0), blocks(c) - 1))
     columns = ["bucket", "node", "label", "n", "sketch"]
+    large = large.withColumn("open", F.lit(True))
     for name, nearest in (("strays", True), ("rest", False)):
         placed = large.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        top = (placed.groupBy("bucket", "label").count().groupBy("bucket")
-               .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
-        apart = placed.join(top, "bucket").withColumn("n_strays", F.col("n_nodes") - F.col("top.count"))
-        apart = scratch.store(apart.withColumn("top", F.col("top.label")), f"{name}-apart")
+        top = (placed.groupBy("bucket", "label").agg(F.count("*").alias("count"), F.count_if("open").alias("n_open")).groupBy("bucket")
+               .agg(F.max(F.struct("count", "label", "n_open")).alias("top"), F.count("*").alias("labels"), F.sum("n_open").alias("n_open"))
+               .where("labels > 1 and n_open > 0"))
+        # An open set of the largest group may be near any stray; else the open ones are all that is left to compare.
+        apart = placed.join(top, "bucket").select(
+            "bucket", "node", "label", "n_nodes", F.expr("label <> top.label and (open or top.n_open > 0)").alias("stray"),
+            F.expr("if(top.n_open > 0, n_nodes - top.count, n_open)").alias("n_strays"))
+        apart = scratch.store(apart, f"{name}-apart")
         if apart.isEmpty():  # the sets of every large bucket are in one group already
             break
         apart = apart.join(sketches, "node")
-        strays = apart.where("label <> top").select(*columns, F.lit(True).alias("stray"), block_of("n_strays").alias("i"),
-                                                    every("n_nodes").alias("j"))
-        others = apart.select(*columns, F.lit(False).alias("stray"), every("n_strays").alias("i"), block_of("n_nodes").alias("j"))
-        pairs = strays.unionByName(others).groupBy("bucket", "i", "j").applyInArrow(_compare_block(nearest), "a long, b long")
-        pairs = scratch.store(pairs.distinct(), name)
-        if pairs.isEmpty():  # no stray has a set near it
+        # In a bucket of one block a row is stray and other at once.
+        whole = F.col("n_nodes") <= BLOCK
+        strays = apart.where(F.col("stray") & ~whole).select(*columns, "stray", F.lit(False).alias("other"), block_of("n_strays").alias("i"),
+                                                             every("n_nodes").alias("j"))
+        others = apart.select(*columns, (F.col("stray") & whole).alias("stray"), F.lit(True).alias("other"), every("n_strays").alias("i"),
+                              block_of("n_nodes").alias("j"))
+        near = strays.unionByName(others).groupBy("bucket", "i", "j").applyInArrow(_compare_block(nearest), "bucket long, a long, b long, open long")
+        near = scratch.store(near, name)
+        if near.isEmpty():  # no stray has a set near it
             break
+        pairs = near.select("a", "b").distinct()
         link(pairs, whole_sets(pairs, name), f"{name}-all")
+        more = near.where("open is not null").select("bucket", F.col("open").alias("node"), F.lit(True).alias("more")).distinct()
+        large = large.join(more, ["bucket", "node"], "left").select("bucket", "node", "n_nodes", F.col("more").isNotNull().alias("open"))
 
     found = sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

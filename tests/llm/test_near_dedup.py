@@ -2,12 +2,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brasa.llm.corpus import Scratch
 from brasa.llm.graph import components
 from brasa.llm.near_dedup import near_duplicates, one_of_each_group, signatures
-from brasa.llm.set_links import most_different, sketch, sketch_distance
+from brasa.llm.set_links import _compare_block, most_different, sketch, sketch_distance
 
 
 def similar(a, b):
@@ -29,6 +30,21 @@ def test_similar_sets_share_a_signature():
             assert len(np.intersect1d(signatures(a), signatures(b))), (len(a), differ)
 
 
+def test_a_block_names_the_sets_that_have_more_than_one_near_them():
+    rng = np.random.default_rng(5)
+    new = lambda n: np.sort(rng.integers(0, 1 << 63, n).astype(np.uint64))
+    base = new(200)
+    sets = [base, np.sort(np.append(base[3:], new(3))), np.sort(np.append(base[9:], new(9))), new(200)]
+    assert all(8 * len(sketch(s)) <= 4 * len(s) for s in sets)
+    block = lambda sets: pa.table({
+        "bucket": [7] * len(sets), "node": range(len(sets)), "label": range(len(sets)), "n": [len(s) for s in sets],
+        "sketch": [sketch(s) for s in sets], "stray": [i > 0 for i in range(len(sets))], "other": [True] * len(sets)})
+    assert _compare_block(True)(block(sets)).to_pylist() == [
+        {"bucket": 7, "a": 0, "b": 1, "open": 1}, {"bucket": 7, "a": 0, "b": 2, "open": 2}]
+    assert _compare_block(True)(block([base, sets[1], sets[3]])).to_pylist() == [{"bucket": 7, "a": 0, "b": 1, "open": None}]
+    assert {(r["a"], r["b"]) for r in _compare_block(False)(block(sets)).to_pylist()} == {(0, 1), (0, 2), (1, 2)}
+
+
 def shingles(text, size):
     """Distinct windows of words as plain strings."""
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
